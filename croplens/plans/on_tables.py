@@ -13,8 +13,9 @@ from pyspark.sql import functions as F
 from croplens.functions.crop import efficiency_tier as efficiency_tier_col
 from croplens.functions.crop import month_key as month_key_col
 from croplens.functions.crop import sowing_efficiency as sowing_efficiency_col
-from croplens.operators import cleaning, counts, reports
-from croplens.sources.tables import crop_records
+from croplens.operators import cleaning, counts, profiling, reports
+from croplens.session import join_path, new_run_folder
+from croplens.sources.tables import crop_records, farm_survey
 
 
 def _clean(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -150,3 +151,72 @@ def top_crops(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def yearly_trend_preview(spark: SparkSession, data_dir: str) -> DataFrame:
     return reports.preview(yearly_trend(spark, data_dir), 20, F.asc_nulls_first("year"))
+
+
+# ------------------------------------------------------------ profiling and repair
+
+
+def _survey(spark: SparkSession, data_dir: str) -> DataFrame:
+    return farm_survey(spark, data_dir)
+
+
+def table_shape(spark: SparkSession, data_dir: str) -> DataFrame:
+    return profiling.table_shape(_survey(spark, data_dir))
+
+
+def column_roles(spark: SparkSession, data_dir: str) -> DataFrame:
+    return profiling.column_roles(_survey(spark, data_dir))
+
+
+def missing_values(spark: SparkSession, data_dir: str) -> DataFrame:
+    return profiling.missing_values(_survey(spark, data_dir))
+
+
+def numeric_summary(spark: SparkSession, data_dir: str) -> DataFrame:
+    return profiling.numeric_summary(_survey(spark, data_dir), exact=True)
+
+
+def approx_numeric_summary(spark: SparkSession, data_dir: str) -> DataFrame:
+    return profiling.numeric_summary(_survey(spark, data_dir), exact=False)
+
+
+def describe_table(spark: SparkSession, data_dir: str) -> DataFrame:
+    return profiling.describe_table(_survey(spark, data_dir))
+
+
+def categorical_cardinality(spark: SparkSession, data_dir: str) -> DataFrame:
+    return profiling.categorical_cardinality(_survey(spark, data_dir))
+
+
+def category_values(spark: SparkSession, data_dir: str) -> DataFrame:
+    return profiling.category_values(_survey(spark, data_dir))
+
+
+def continuous_ranges(spark: SparkSession, data_dir: str) -> DataFrame:
+    return profiling.continuous_ranges(_survey(spark, data_dir))
+
+
+def ml_readiness(spark: SparkSession, data_dir: str) -> DataFrame:
+    return profiling.ml_readiness(_survey(spark, data_dir))
+
+
+def profile_report(spark: SparkSession, data_dir: str) -> DataFrame:
+    report = join_path(new_run_folder(spark, "profile_report"), "profile")
+    return profiling.profile_report(_survey(spark, data_dir), "farm_survey", report)
+
+
+def grouped_metrics(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Farm area (mean, spread) and income (total) per district."""
+    return reports.grouped_metrics(_survey(spark, data_dir), "district", "area_ha", "income")
+
+
+def drop_empty_rows(spark: SparkSession, data_dir: str) -> DataFrame:
+    return cleaning.drop_empty_rows(_survey(spark, data_dir))
+
+
+def impute_mean(spark: SparkSession, data_dir: str) -> DataFrame:
+    return cleaning.impute_mean(_survey(spark, data_dir))
+
+
+def impute_unknown(spark: SparkSession, data_dir: str) -> DataFrame:
+    return cleaning.impute_unknown(_survey(spark, data_dir))
