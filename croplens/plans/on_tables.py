@@ -15,7 +15,8 @@ from croplens.functions.crop import month_key as month_key_col
 from croplens.functions.crop import sowing_efficiency as sowing_efficiency_col
 from croplens.operators import cleaning, counts, profiling, reports
 from croplens.session import join_path, new_run_folder
-from croplens.sources.tables import crop_records, farm_survey
+from croplens.sources import landing
+from croplens.sources.tables import crop_records, farm_survey, landing_files
 
 
 def _clean(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -220,3 +221,22 @@ def impute_mean(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def impute_unknown(spark: SparkSession, data_dir: str) -> DataFrame:
     return cleaning.impute_unknown(_survey(spark, data_dir))
+
+
+# ------------------------------------------------------------ landing files
+
+
+def landing_file_manifest(spark: SparkSession, data_dir: str) -> DataFrame:
+    return landing.file_manifest(landing_files(spark, data_dir))
+
+
+def file_head_tail(spark: SparkSession, data_dir: str) -> DataFrame:
+    return landing.file_head_tail(landing_files(spark, data_dir))
+
+
+def csv_scan_any_encoding(spark: SparkSession, data_dir: str) -> DataFrame:
+    return landing.csv_scan_any_encoding(landing_files(spark, data_dir))
+
+
+def crop_csv_load(spark: SparkSession, data_dir: str) -> DataFrame:
+    return landing.crop_csv_load(landing_files(spark, data_dir))
