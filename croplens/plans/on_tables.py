@@ -13,7 +13,8 @@ from pyspark.sql import functions as F
 from croplens.functions.crop import efficiency_tier as efficiency_tier_col
 from croplens.functions.crop import month_key as month_key_col
 from croplens.functions.crop import sowing_efficiency as sowing_efficiency_col
-from croplens.operators import cleaning, counts, profiling, reports
+from croplens.operators import cleaning, counts, learning, profiling, reports
+from croplens.plans import learning_jobs
 from croplens.session import join_path, new_run_folder
 from croplens.sources import landing
 from croplens.sources.tables import crop_records, farm_survey, landing_files
@@ -240,3 +241,82 @@ def csv_scan_any_encoding(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def crop_csv_load(spark: SparkSession, data_dir: str) -> DataFrame:
     return landing.crop_csv_load(landing_files(spark, data_dir))
+
+
+# ------------------------------------------------------------ learning
+
+
+def _learning(spark: SparkSession, data_dir: str) -> DataFrame:
+    return cleaning.ml_rows(_clean(spark, data_dir))
+
+
+def assemble_features(spark: SparkSession, data_dir: str) -> DataFrame:
+    return learning.assemble_features(_learning(spark, data_dir)).select("record_id", "features")
+
+
+def standardize(spark: SparkSession, data_dir: str) -> DataFrame:
+    return learning.standardize(_learning(spark, data_dir)).select(
+        "record_id", *learning.scaled_names())
+
+
+def median_threshold(spark: SparkSession, data_dir: str) -> DataFrame:
+    value = learning.median_threshold(_learning(spark, data_dir), "production")
+    return spark.createDataFrame([(value,)], "median double")
+
+
+def approx_median_threshold(spark: SparkSession, data_dir: str) -> DataFrame:
+    value = learning.median_threshold(_learning(spark, data_dir), "production", relative_error=0.01)
+    return spark.createDataFrame([(value,)], "median double")
+
+
+def median_label(spark: SparkSession, data_dir: str) -> DataFrame:
+    rows = _learning(spark, data_dir)
+    threshold = learning.median_threshold(rows, "production")
+    return learning.median_label(rows, "production", threshold).select("record_id", "production", "label")
+
+
+def regression_label(spark: SparkSession, data_dir: str) -> DataFrame:
+    scaled = learning.standardize(_learning(spark, data_dir))
+    return learning.regression_label(scaled, "production").select(
+        "record_id", *learning.scaled_names(), "label")
+
+
+def train_test_split(spark: SparkSession, data_dir: str) -> DataFrame:
+    return learning.train_test_split(_learning(spark, data_dir)).select("record_id", "bucket", "is_train")
+
+
+def mlp_classifier(spark: SparkSession, data_dir: str) -> DataFrame:
+    work = new_run_folder(spark, "mlp_classifier")
+    rows = learning_jobs.learning_rows(crop_records(spark, data_dir), work)
+    split, _ = learning_jobs.classification_inputs(rows)
+    _, scored = learning.mlp_classifier(split.filter("is_train"), split.filter(~F.col("is_train")))
+    return scored.select("record_id", "label", "prediction")
+
+
+def _fitted_tree(spark: SparkSession, data_dir: str):
+    work = new_run_folder(spark, "tree_regressor")
+    rows = learning_jobs.learning_rows(crop_records(spark, data_dir), work)
+    split = learning_jobs.regression_inputs(rows)
+    return learning.tree_regressor(split.filter("is_train"), split.filter(~F.col("is_train")))
+
+
+def tree_regressor(spark: SparkSession, data_dir: str) -> DataFrame:
+    _, scored = _fitted_tree(spark, data_dir)
+    return scored.select("record_id", "label", "prediction")
+
+
+def feature_importances(spark: SparkSession, data_dir: str) -> DataFrame:
+    model, _ = _fitted_tree(spark, data_dir)
+    return learning.feature_importances(spark, model)
+
+
+def mlp_classification_job(spark: SparkSession, data_dir: str) -> DataFrame:
+    run = new_run_folder(spark, "mlp_classification_job")
+    return learning_jobs.mlp_classification_job(
+        crop_records(spark, data_dir), join_path(run, "mlp_predictions"), join_path(run, "_work")).metrics
+
+
+def tree_regression_job(spark: SparkSession, data_dir: str) -> DataFrame:
+    run = new_run_folder(spark, "tree_regression_job")
+    return learning_jobs.tree_regression_job(
+        crop_records(spark, data_dir), join_path(run, "tree_predictions"), join_path(run, "_work")).metrics
