@@ -275,3 +275,39 @@ SELECT
   CAST(count(DISTINCT crop) + max(CASE WHEN crop IS NULL THEN 1 ELSE 0 END) AS BIGINT) AS n_crops
 FROM clean
 """
+
+CROP_MEASURE_CORRELATION_SQL = _CLEAN_SQL + """
+, complete AS (
+  SELECT sown, harvested, production, standing, price, sowing_efficiency
+  FROM clean WHERE sown > 0 AND harvested > 0 AND production > 0 AND standing IS NOT NULL
+)
+SELECT 'sown' AS column_a, 'harvested' AS column_b, CASE WHEN stddev_samp(sown) * stddev_samp(harvested) > 0 THEN covar_samp(sown, harvested) / (stddev_samp(sown) * stddev_samp(harvested)) END AS correlation FROM complete
+UNION ALL
+SELECT 'sown' AS column_a, 'production' AS column_b, CASE WHEN stddev_samp(sown) * stddev_samp(production) > 0 THEN covar_samp(sown, production) / (stddev_samp(sown) * stddev_samp(production)) END AS correlation FROM complete
+UNION ALL
+SELECT 'sown' AS column_a, 'standing' AS column_b, CASE WHEN stddev_samp(sown) * stddev_samp(standing) > 0 THEN covar_samp(sown, standing) / (stddev_samp(sown) * stddev_samp(standing)) END AS correlation FROM complete
+UNION ALL
+SELECT 'sown' AS column_a, 'price' AS column_b, CASE WHEN stddev_samp(sown) * stddev_samp(price) > 0 THEN covar_samp(sown, price) / (stddev_samp(sown) * stddev_samp(price)) END AS correlation FROM complete
+UNION ALL
+SELECT 'sown' AS column_a, 'sowing_efficiency' AS column_b, CASE WHEN stddev_samp(sown) * stddev_samp(sowing_efficiency) > 0 THEN covar_samp(sown, sowing_efficiency) / (stddev_samp(sown) * stddev_samp(sowing_efficiency)) END AS correlation FROM complete
+UNION ALL
+SELECT 'harvested' AS column_a, 'production' AS column_b, CASE WHEN stddev_samp(harvested) * stddev_samp(production) > 0 THEN covar_samp(harvested, production) / (stddev_samp(harvested) * stddev_samp(production)) END AS correlation FROM complete
+UNION ALL
+SELECT 'harvested' AS column_a, 'standing' AS column_b, CASE WHEN stddev_samp(harvested) * stddev_samp(standing) > 0 THEN covar_samp(harvested, standing) / (stddev_samp(harvested) * stddev_samp(standing)) END AS correlation FROM complete
+UNION ALL
+SELECT 'harvested' AS column_a, 'price' AS column_b, CASE WHEN stddev_samp(harvested) * stddev_samp(price) > 0 THEN covar_samp(harvested, price) / (stddev_samp(harvested) * stddev_samp(price)) END AS correlation FROM complete
+UNION ALL
+SELECT 'harvested' AS column_a, 'sowing_efficiency' AS column_b, CASE WHEN stddev_samp(harvested) * stddev_samp(sowing_efficiency) > 0 THEN covar_samp(harvested, sowing_efficiency) / (stddev_samp(harvested) * stddev_samp(sowing_efficiency)) END AS correlation FROM complete
+UNION ALL
+SELECT 'production' AS column_a, 'standing' AS column_b, CASE WHEN stddev_samp(production) * stddev_samp(standing) > 0 THEN covar_samp(production, standing) / (stddev_samp(production) * stddev_samp(standing)) END AS correlation FROM complete
+UNION ALL
+SELECT 'production' AS column_a, 'price' AS column_b, CASE WHEN stddev_samp(production) * stddev_samp(price) > 0 THEN covar_samp(production, price) / (stddev_samp(production) * stddev_samp(price)) END AS correlation FROM complete
+UNION ALL
+SELECT 'production' AS column_a, 'sowing_efficiency' AS column_b, CASE WHEN stddev_samp(production) * stddev_samp(sowing_efficiency) > 0 THEN covar_samp(production, sowing_efficiency) / (stddev_samp(production) * stddev_samp(sowing_efficiency)) END AS correlation FROM complete
+UNION ALL
+SELECT 'standing' AS column_a, 'price' AS column_b, CASE WHEN stddev_samp(standing) * stddev_samp(price) > 0 THEN covar_samp(standing, price) / (stddev_samp(standing) * stddev_samp(price)) END AS correlation FROM complete
+UNION ALL
+SELECT 'standing' AS column_a, 'sowing_efficiency' AS column_b, CASE WHEN stddev_samp(standing) * stddev_samp(sowing_efficiency) > 0 THEN covar_samp(standing, sowing_efficiency) / (stddev_samp(standing) * stddev_samp(sowing_efficiency)) END AS correlation FROM complete
+UNION ALL
+SELECT 'price' AS column_a, 'sowing_efficiency' AS column_b, CASE WHEN stddev_samp(price) * stddev_samp(sowing_efficiency) > 0 THEN covar_samp(price, sowing_efficiency) / (stddev_samp(price) * stddev_samp(sowing_efficiency)) END AS correlation FROM complete
+"""

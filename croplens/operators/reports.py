@@ -342,3 +342,14 @@ SELECT district, avg(area_ha) AS mean_x, stddev_samp(area_ha) AS stddev_x,
        CAST(count(*) AS BIGINT) AS n_rows
 FROM farm_survey GROUP BY district
 """
+
+BI_EXTRACTS_JOB_SQL = CLEAN_CROPS_SQL + """
+SELECT 'production_heatmap' AS extract,
+       CAST((SELECT count(*) FROM (SELECT DISTINCT department, year FROM clean)) AS BIGINT) AS n_rows
+UNION ALL
+SELECT 'correlation_extract',
+       CAST((SELECT count(*) FROM clean WHERE sown > 0 AND harvested > 0 AND production > 0) AS BIGINT)
+UNION ALL
+SELECT 'monthly_series', CAST((SELECT count(*) FROM (
+  SELECT DISTINCT CAST(year AS VARCHAR) || lpad(substr(CAST(period AS VARCHAR), 5, 2), 2, '0') FROM clean)) AS BIGINT)
+"""

@@ -139,3 +139,10 @@ IMPUTE_MEAN_SQL = "SELECT * REPLACE (" + ", ".join(
     f"coalesce({_value(n, f)}, (SELECT avg({_value(n, f)}) FROM farm_survey)) AS {n}"
     for i, n, f in _NUMERIC) + ") FROM farm_survey"
 
+
+PUBLISH_CLEAN_DATASET_SQL = f"""
+SELECT CAST(count(*) AS BIGINT) AS rows_before,
+       CAST(count(*) FILTER (WHERE NOT ({" AND ".join(_missing(n, f) for n, t, r, f in SURVEY_COLUMNS)})) AS BIGINT)
+         AS rows_after
+FROM farm_survey
+"""

@@ -69,8 +69,24 @@ def mlp_classification_job(raw: DataFrame, output_dir: str, work_dir: str) -> Le
     """Learning rows → scaling → median label → split → 4-8-6-2 network → metrics;
     the test predictions are written to ``output_dir`` as flat CSV."""
     started = time.perf_counter()
-    spark = raw.sparkSession
-    rows = learning_rows(raw, work_dir)
+    run = run_mlp(learning_rows(raw, work_dir), output_dir)
+    run.seconds = time.perf_counter() - started
+    return run
+
+
+def tree_regression_job(raw: DataFrame, output_dir: str, work_dir: str) -> LearningRun:
+    """Learning rows → scaling → split → regression tree → metrics and importances;
+    the test predictions are written to ``output_dir`` as flat CSV."""
+    started = time.perf_counter()
+    run = run_tree(learning_rows(raw, work_dir), output_dir)
+    run.seconds = time.perf_counter() - started
+    return run
+
+
+def run_mlp(rows: DataFrame, output_dir: str) -> LearningRun:
+    """The classification steps over (staged) learning rows."""
+    started = time.perf_counter()
+    spark = rows.sparkSession
     split, threshold = classification_inputs(rows)
     _, scored = learning.mlp_classifier(split.filter("is_train"), split.filter(~F.col("is_train")))
     scored = scored.persist(StorageLevel.MEMORY_AND_DISK)
@@ -84,12 +100,10 @@ def mlp_classification_job(raw: DataFrame, output_dir: str, work_dir: str) -> Le
     return LearningRun(metrics, written, seconds, output_dir)
 
 
-def tree_regression_job(raw: DataFrame, output_dir: str, work_dir: str) -> LearningRun:
-    """Learning rows → scaling → split → regression tree → metrics and importances;
-    the test predictions are written to ``output_dir`` as flat CSV."""
+def run_tree(rows: DataFrame, output_dir: str) -> LearningRun:
+    """The regression steps over (staged) learning rows."""
     started = time.perf_counter()
-    spark = raw.sparkSession
-    rows = learning_rows(raw, work_dir)
+    spark = rows.sparkSession
     split = regression_inputs(rows)
     model, scored = learning.tree_regressor(split.filter("is_train"), split.filter(~F.col("is_train")))
     scored = scored.persist(StorageLevel.MEMORY_AND_DISK)

@@ -13,10 +13,11 @@ from pyspark.sql import functions as F
 from croplens.functions.crop import efficiency_tier as efficiency_tier_col
 from croplens.functions.crop import month_key as month_key_col
 from croplens.functions.crop import sowing_efficiency as sowing_efficiency_col
-from croplens.operators import cleaning, counts, learning, profiling, reports
-from croplens.plans import learning_jobs
+from croplens.operators import cleaning, correlation, counts, learning, profiling, reports
+from croplens.plans import crop_job, learning_jobs, survey_job
 from croplens.session import join_path, new_run_folder
 from croplens.sources import landing
+from croplens.sources.sinks import read_csv, write_report_csv, write_rows_csv
 from croplens.sources.tables import crop_records, farm_survey, landing_files
 
 
@@ -320,3 +321,53 @@ def tree_regression_job(spark: SparkSession, data_dir: str) -> DataFrame:
     run = new_run_folder(spark, "tree_regression_job")
     return learning_jobs.tree_regression_job(
         crop_records(spark, data_dir), join_path(run, "tree_predictions"), join_path(run, "_work")).metrics
+
+
+# ------------------------------------------------------------ whole jobs
+
+
+def crop_analysis_job(spark: SparkSession, data_dir: str) -> DataFrame:
+    return crop_job.crop_analysis(crop_records(spark, data_dir), new_run_folder(spark, "crop_analysis")).outputs
+
+
+def crop_run_metrics(spark: SparkSession, data_dir: str) -> DataFrame:
+    return crop_job.crop_analysis(crop_records(spark, data_dir), new_run_folder(spark, "crop_analysis")).run_metrics
+
+
+def bi_extracts_job(spark: SparkSession, data_dir: str) -> DataFrame:
+    return crop_job.bi_extracts(crop_records(spark, data_dir), new_run_folder(spark, "bi_extracts"))
+
+
+def correlation_extract(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The extract, written as parallel CSV and read back from the written folder."""
+    path = join_path(new_run_folder(spark, "correlation_extract"), "correlation_extract")
+    write_rows_csv(cleaning.correlation_extract(_clean(spark, data_dir)), path)
+    return read_csv(spark, path, CORRELATION_EXTRACT_SCHEMA)
+
+
+CORRELATION_EXTRACT_SCHEMA = ("sown double, harvested double, production double, standing double, "
+                              "price double, sowing_efficiency double")
+
+
+def crop_measure_correlation(spark: SparkSession, data_dir: str) -> DataFrame:
+    return correlation.pairwise_correlation(
+        cleaning.correlation_extract(_clean(spark, data_dir)), complete_rows=True)
+
+
+REPORT_SCHEMA = ("department string, avg_annual_production double, max_annual_production double, "
+                 "min_annual_production double, avg_annual_price double, crop_years bigint")
+
+
+def report_csv_roundtrip(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The department summary written as one CSV file and read back."""
+    path = join_path(new_run_folder(spark, "report_csv"), "department_production_summary")
+    write_report_csv(department_production_summary(spark, data_dir), path)
+    return read_csv(spark, path, REPORT_SCHEMA)
+
+
+def publish_clean_dataset(spark: SparkSession, data_dir: str) -> DataFrame:
+    return survey_job.publish_clean_dataset(_survey(spark, data_dir), new_run_folder(spark, "publish"), "farm_survey")
+
+
+def survey_profile_job(spark: SparkSession, data_dir: str) -> DataFrame:
+    return survey_job.survey_profile(_survey(spark, data_dir), new_run_folder(spark, "survey_profile"), "farm_survey")
