@@ -17,6 +17,7 @@ from croplens.operators import cleaning, correlation, counts, learning, profilin
 from croplens.plans import crop_job, learning_jobs, survey_job
 from croplens.session import join_path, new_run_folder
 from croplens.sources import landing
+from croplens.streaming import crop_stream
 from croplens.sources.sinks import read_csv, write_report_csv, write_rows_csv
 from croplens.sources.tables import crop_records, farm_survey, landing_files
 
@@ -371,3 +372,28 @@ def publish_clean_dataset(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def survey_profile_job(spark: SparkSession, data_dir: str) -> DataFrame:
     return survey_job.survey_profile(_survey(spark, data_dir), new_run_folder(spark, "survey_profile"), "farm_survey")
+
+
+# ------------------------------------------------------------ streaming
+
+
+def _crop_stream(spark: SparkSession, data_dir: str) -> DataFrame:
+    return crop_stream.record_stream(spark, data_dir, pattern="crop_records.parquet")
+
+
+def streaming_clean_records(spark: SparkSession, data_dir: str) -> DataFrame:
+    result, checkpoint = crop_stream.run_folders(new_run_folder(spark, "stream_clean"))
+    crop_stream.stream_clean_records(_crop_stream(spark, data_dir), result, checkpoint)
+    return spark.read.parquet(result)
+
+
+def streaming_monthly_series(spark: SparkSession, data_dir: str) -> DataFrame:
+    result, checkpoint = crop_stream.run_folders(new_run_folder(spark, "stream_monthly"))
+    crop_stream.stream_monthly_series(_crop_stream(spark, data_dir), result, checkpoint)
+    return spark.read.parquet(result)
+
+
+def streaming_department_year_production(spark: SparkSession, data_dir: str) -> DataFrame:
+    result, checkpoint = crop_stream.run_folders(new_run_folder(spark, "stream_department_year"))
+    crop_stream.stream_department_year_production(_crop_stream(spark, data_dir), result, checkpoint)
+    return spark.read.parquet(result)
