@@ -18,6 +18,7 @@ from pyspark.sql import functions as F
 
 from croplens.functions.crop import split_bucket
 from croplens.operators.quantiles import lower_median
+from croplens.session import at_least_default_parallelism
 
 # Model inputs, in the order the models see them.
 FEATURES = ("sown", "harvested", "standing", "price")
@@ -97,6 +98,20 @@ def train_test_split(df: DataFrame, key: str = "record_id", train_percent: int =
         "is_train", F.col("bucket") < F.lit(train_percent))
 
 
+def training_layout(df: DataFrame, key: str = "record_id") -> DataFrame:
+    """Training rows in a layout fixed by their key: hashed by ``key`` over at least
+    the cluster's default parallelism, sorted by ``key`` inside each partition.
+
+    Gradient sums are added in partition and block order, and L-BFGS can stop
+    early or late on tiny rounding differences; a key-determined layout makes the
+    fitted model independent of how the rows happened to arrive.  The shuffle is
+    paid once, before the training passes that reuse the persisted rows."""
+    if key not in df.columns:
+        return at_least_default_parallelism(df)
+    n = max(df.rdd.getNumPartitions(), df.sparkSession.sparkContext.defaultParallelism)
+    return df.repartition(n, key).sortWithinPartitions(key)
+
+
 def _vectors(df: DataFrame, inputs) -> DataFrame:
     return VectorAssembler(inputCols=list(inputs), outputCol="features").transform(df)
 
@@ -108,7 +123,8 @@ def mlp_classifier(train: DataFrame, test: DataFrame, inputs=None, layers=(4, 8,
     Returns ``(model, scored)``; ``scored`` is ``test`` plus ``prediction``.  The
     training vectors are persisted for the iterations and released afterwards."""
     inputs = list(inputs or scaled_names())
-    fit_rows = _vectors(train, inputs).select("features", "label").persist(StorageLevel.MEMORY_AND_DISK)
+    fit_rows = _vectors(training_layout(train), inputs).select("features", "label")
+    fit_rows = fit_rows.persist(StorageLevel.MEMORY_AND_DISK)
     try:
         estimator = MultilayerPerceptronClassifier(
             layers=list(layers), blockSize=block_size, seed=seed, maxIter=max_iter, tol=tol,
@@ -124,7 +140,8 @@ def tree_regressor(train: DataFrame, test: DataFrame, inputs=None, max_depth: in
                    min_instances_per_node: int = 5, max_bins: int = 32, seed: int = 123):
     """Fits a regression tree on ``train`` and scores ``test``; ``(model, scored)``."""
     inputs = list(inputs or scaled_names())
-    fit_rows = _vectors(train, inputs).select("features", "label").persist(StorageLevel.MEMORY_AND_DISK)
+    fit_rows = _vectors(training_layout(train), inputs).select("features", "label")
+    fit_rows = fit_rows.persist(StorageLevel.MEMORY_AND_DISK)
     try:
         estimator = DecisionTreeRegressor(
             maxDepth=max_depth, minInstancesPerNode=min_instances_per_node, maxBins=max_bins,

@@ -19,6 +19,8 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame, Observation
 from pyspark.sql import functions as F
 
+from croplens.session import at_least_default_parallelism
+
 # Header of every landing file, in file order.
 LANDING_HEADER = ("DEPARTAMENTO", "PROVINCIA", "CULTIVO", "ANO", "MES", "SIEMBRA", "COSECHA",
                   "PRODUCCION", "VERDE_ACTUAL", "PRECIO_CHACRA")
@@ -50,8 +52,14 @@ def _strip_cr(line: Column) -> Column:
 BYTE_ORDER_MARK = "\ufeff"
 
 
-def decoded_files(landing: DataFrame) -> DataFrame:
-    """file_name, modified_at, n_bytes, encoding and the decoded text of each file."""
+def decoded_files(landing: DataFrame, spread: bool = False) -> DataFrame:
+    """file_name, modified_at, n_bytes, encoding and the decoded text of each file.
+
+    With ``spread``, files read by fewer tasks than the cluster has cores are
+    first hashed by name over more partitions, so their lines are parsed in
+    parallel."""
+    if spread:
+        landing = at_least_default_parallelism(landing, "file_name")
     raw_text = F.col("content").cast("string")
     valid = F.is_valid_utf8(raw_text)
     text = F.when(valid, raw_text).otherwise(F.decode(F.col("content"), LATIN1))
@@ -87,7 +95,7 @@ def file_manifest(landing: DataFrame) -> DataFrame:
 def file_lines(landing: DataFrame) -> DataFrame:
     """Every non-empty line: file_name, encoding, line_no (1-based among non-empty
     lines, header = 1) and the line without its terminator."""
-    files = decoded_files(landing)
+    files = decoded_files(landing, spread=True)
     lines = F.filter(
         F.transform(F.split(F.col("text"), "\n"), lambda l: _strip_cr(l)),
         lambda l: l != F.lit(""),
@@ -173,3 +181,12 @@ def file_head_tail(landing: DataFrame, n: int = 5) -> DataFrame:
         "file_name", "position", (first_no + F.col("i")).cast("bigint").alias("line_no"),
         _strip_cr(F.col("line")).alias("line"),
     )
+
+
+def landing_folder(spark, path: str, pattern: str = "*.csv") -> DataFrame:
+    """Files of a landing folder in the same shape as the landing table
+    (file_name, modified_at, content), through Spark's binary file source."""
+    files = (spark.read.format("binaryFile").option("pathGlobFilter", pattern)
+             .option("recursiveFileLookup", "true").load(path))
+    return files.select(F.col("path").alias("file_name"),
+                        F.col("modificationTime").alias("modified_at"), "content")
