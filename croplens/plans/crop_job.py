@@ -12,6 +12,7 @@ from __future__ import annotations
 
 import logging
 import time
+from concurrent.futures import ThreadPoolExecutor
 from dataclasses import dataclass, field
 
 from pyspark.sql import DataFrame, Observation
@@ -75,8 +76,26 @@ def _show(df: DataFrame, n: int, label: str) -> None:
         log.info("%s: %s", label, row)
 
 
-def crop_analysis(raw: DataFrame, output_root: str, work_dir: str | None = None) -> CropRun:
-    """Runs the whole job; returns one row per written output with its row count."""
+def _timed(step):
+    started = time.perf_counter()
+    result = step()
+    return result, time.perf_counter() - started
+
+
+def _report(df: DataFrame, path: str, preview: int = 0, label: str = "") -> int:
+    if preview:
+        _show(df, preview, label)
+    return write_report_csv(df, path)
+
+
+def crop_analysis(raw: DataFrame, output_root: str, work_dir: str | None = None,
+                  concurrent_reports: int = 4) -> CropRun:
+    """Runs the whole job; returns one row per written output with its row count.
+
+    After the clean table is staged, the five reports are independent Spark jobs:
+    they are submitted from ``concurrent_reports`` driver threads while the two
+    models train, so small report stages fill cores the training passes leave
+    idle."""
     spark = raw.sparkSession
     work_dir = work_dir or join_path(output_root, "_work")
     out = {name: join_path(output_root, name) for name in OUTPUTS}
@@ -84,31 +103,27 @@ def crop_analysis(raw: DataFrame, output_root: str, work_dir: str | None = None)
     started = time.perf_counter()
 
     clean, rows_processed = stage_clean(raw, work_dir)
-
-    t = time.perf_counter()
-    summary = reports.department_production_summary(clean)
-    _show(summary, 10, "department summary")
-    written["department_production_summary"] = write_report_csv(summary, out["department_production_summary"])
-    summary_seconds = time.perf_counter() - t
-
-    t = time.perf_counter()
-    efficiency = reports.crop_efficiency_report(clean)
-    _show(efficiency, 15, "crop efficiency")
-    written["crop_efficiency_report"] = write_report_csv(efficiency, out["crop_efficiency_report"])
-    efficiency_seconds = time.perf_counter() - t
-
-    rows = stage_table(cleaning.ml_rows(clean), join_path(work_dir, "learning_rows"))
-    mlp = learning_jobs.run_mlp(rows, out["mlp_predictions"])
+    report_steps = {
+        "department_production_summary": lambda: _report(
+            reports.department_production_summary(clean), out["department_production_summary"],
+            10, "department summary"),
+        "crop_efficiency_report": lambda: _report(
+            reports.crop_efficiency_report(clean), out["crop_efficiency_report"], 15, "crop efficiency"),
+        "department_statistics": lambda: _report(
+            reports.department_statistics(clean), out["department_statistics"]),
+        "yearly_trend": lambda: _report(reports.yearly_trend(clean), out["yearly_trend"], 20, "yearly trend"),
+        "crop_totals": lambda: _report(reports.crop_totals(clean), out["crop_totals"]),
+    }
+    with ThreadPoolExecutor(max_workers=max(1, concurrent_reports)) as pool:
+        pending = {name: pool.submit(_timed, step) for name, step in report_steps.items()}
+        rows = stage_table(cleaning.ml_rows(clean), join_path(work_dir, "learning_rows"))
+        mlp = learning_jobs.run_mlp(rows, out["mlp_predictions"])
+        tree = learning_jobs.run_tree(rows, out["tree_predictions"])
+        finished = {name: future.result() for name, future in pending.items()}
+    for name, (count, _) in finished.items():
+        written[name] = count
     written["mlp_predictions"] = mlp.n_predictions
-    tree = learning_jobs.run_tree(rows, out["tree_predictions"])
     written["tree_predictions"] = tree.n_predictions
-
-    written["department_statistics"] = write_report_csv(
-        reports.department_statistics(clean), out["department_statistics"])
-    trend = reports.yearly_trend(clean)
-    _show(trend, 20, "yearly trend")
-    written["yearly_trend"] = write_report_csv(trend, out["yearly_trend"])
-    written["crop_totals"] = write_report_csv(reports.crop_totals(clean), out["crop_totals"])
     total_seconds = time.perf_counter() - started
 
     mlp_scores = {r.metric: r.value for r in mlp.metrics.collect()}
@@ -116,8 +131,8 @@ def crop_analysis(raw: DataFrame, output_root: str, work_dir: str | None = None)
     log.info("mlp weighted recall %s, tree mae %s", mlp_scores["weighted_recall"], tree_scores["mae"])
     metric_rows = [
         ("total_seconds", total_seconds),
-        ("department_summary_seconds", summary_seconds),
-        ("crop_efficiency_seconds", efficiency_seconds),
+        ("department_summary_seconds", finished["department_production_summary"][1]),
+        ("crop_efficiency_seconds", finished["crop_efficiency_report"][1]),
         ("mlp_seconds", mlp.seconds),
         ("tree_seconds", tree.seconds),
         ("rows_processed", float(rows_processed)),
