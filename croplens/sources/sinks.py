@@ -18,11 +18,16 @@ CSV_WRITE_OPTIONS = {
     "ignoreTrailingWhiteSpace": "false",
     "escape": '"',
 }
+# The writer leaves NULL fields empty and quotes empty strings (""). Spark's reader
+# would turn both into NULL, because it compares each value with ``nullValue`` ("");
+# a NUL sentinel that never occurs in written text makes only the unquoted empty
+# field NULL, so empty strings come back as empty strings.
 CSV_READ_OPTIONS = {
     "header": "true",
     "encoding": "UTF-8",
     "escape": '"',
     "multiLine": "true",
+    "nullValue": "\u0000",
 }
 
 
