@@ -120,7 +120,8 @@ def mix_sources(documents: DataFrame, seed: int = 1, block_words: int = BLOCK_WO
              .select("source_no", "n_blocks", "shard", F.explode(F.sequence("first", F.col("stop") - 1)).alias("slot"))
              .select("source_no", "shard", "slot", F.floor(F.col("slot") / F.col("n_blocks")).alias("pass"),
                      _block_of_slot("slot", "n_blocks", "source_no").alias("block")))
-    mixed = (slots.join(pieces, ["source_no", "block"])
+    # Spark can't foresee how many rows the ranges of slots become, so it is told not to broadcast them.
+    mixed = (slots.hint("merge").join(pieces, ["source_no", "block"])
              .select("shard", F.xxhash64("source_no", "slot").alias("place"), "doc_id", "pass", "first_word", "n_words"))
     return placed.select("doc_id", "size", "source_size", "target"), mixed
 
