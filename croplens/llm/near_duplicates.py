@@ -3,15 +3,18 @@
 One hash of every shingle fills all bins of a signature (one-permutation hashing);
 empty bins borrow from filled ones in an order fixed per bin (optimal densification).
 Documents that agree in all bins of a band meet in a bucket.  A bucket gives each
-member a link to the bucket's centre and to its next few neighbours in a random order,
-so the number of pairs grows with the members and not with their square.  Each pair is
-then compared on its whole shingle sets.
+member a link to the bucket's centre and to its next few neighbours in a fixed order, so
+the number of pairs grows with the members and not with their square.  Pairs whose
+signatures are far apart go; all others are compared on their whole shingle sets.  Once
+groups are known, documents of different groups that still share buckets are compared
+again, with other neighbours in every bucket.
 """
 
 from __future__ import annotations
 
 from collections.abc import Iterator
 from hashlib import blake2b
+from math import ceil, sqrt
 
 import numpy as np
 import pyarrow as pa
@@ -26,18 +29,26 @@ from croplens.llm.words import hashed_words, mix, shingles
 #: in a million, and one of similarity 0.3 meets in one with 7 %.
 BANDS, ROWS = 32, 5
 BINS = BANDS * ROWS
-#: Neighbours in a bucket that a member is compared with besides the centre.
-NEIGHBOURS = 3
+#: Neighbours in a bucket that a member is compared with besides the centre, and those
+#: looked at for other groups the second time, when few documents are left to place.
+NEIGHBOURS, NEIGHBOURS_AGAIN = 2, 5
 #: Members of a bucket that are ordered together.
 RUN = 10_000
 
+#: Bits of a document's sketch, one of each of the first bins.  Sets smaller than
+#: ``SKETCHED`` fill too few bins for a judgement by sketch.
+SKETCH_BITS, SKETCHED = 128, 400
+
+#: Buckets order documents by their id XOR this number, which also gives the id back.
+ORDER = 0x2545F4914F6CDD1D
+
 _EMPTY = np.uint64(2**64 - 1)
 _BORROW = np.argsort(np.random.default_rng(7).random((BINS, BINS)), axis=1)
 _ROW_STEP = np.uint64(0x9E3779B97F4A7C15)
 
 
-def band_keys(sets: list[np.ndarray]) -> np.ndarray:
-    """One 64-bit key per band for each non-empty set of shingle hashes."""
+def signatures(sets: list[np.ndarray]) -> tuple[np.ndarray, np.ndarray]:
+    """One 64-bit key per band, and the sketch, of each non-empty set of shingle hashes."""
     signature = np.full((len(sets), BINS), _EMPTY)
     values = mix(np.concatenate(sets))
     owner = np.repeat(np.arange(len(sets)), [len(s) for s in sets])
@@ -56,7 +67,8 @@ def band_keys(sets: list[np.ndarray]) -> np.ndarray:
     keys = np.broadcast_to(np.arange(BANDS, dtype=np.uint64), bands.shape[:2]).copy()
     for k in range(ROWS):
         keys = mix(keys * _ROW_STEP + bands[:, :, k])
-    return keys
+    sketch = np.packbits((result[:, :SKETCH_BITS] & np.uint64(1)).astype(bool), axis=1)
+    return keys.view(np.int64), sketch.view(np.int64)
 
 
 def _shingle_sets(column: pa.Array, width: int) -> list[np.ndarray]:
@@ -71,12 +83,13 @@ def _signatures(width: int):
                 part = batch.slice(at, 256)
                 sets = _shingle_sets(part["text"], width)
                 some = [s for s in sets if len(s)]
-                keys = iter(band_keys(some).view(np.int64) if some else ())
+                found = iter(zip(*signatures(some), strict=True) if some else ())
+                bands, sketches = zip(*[next(found) if len(s) else (None, None) for s in sets], strict=True)
                 yield pa.RecordBatch.from_arrays([
                     part["doc_id"], pa.array([len(s) for s in sets], pa.int64()),
                     pa.array([blake2b(s.tobytes(), digest_size=16).digest() if len(s) else None for s in sets], pa.binary()),
-                    pa.array([next(keys) if len(s) else None for s in sets], pa.list_(pa.int64())),
-                ], ["doc_id", "n_shingles", "set_id", "bands"])
+                    pa.array(bands, pa.list_(pa.int64())), pa.array(sketches, pa.list_(pa.int64())),
+                ], ["doc_id", "n_shingles", "set_id", "bands", "sketch"])
     return run
 
 
@@ -93,19 +106,42 @@ def _similar(width: int, percent: int):
     return run
 
 
-def _candidates(sets: DataFrame) -> DataFrame:
-    """Distinct pairs u < v out of all buckets of ``sets`` (doc_id, bands)."""
-    members = sets.select("doc_id", F.explode("bands").alias("key"))
-    # doc_id XOR key orders each bucket differently, and gives the id back.
-    members = members.withColumn("place", F.col("doc_id").bitwiseXOR(F.col("key")))
-    buckets = (members.groupBy("key").agg(F.count("*").alias("n"), F.min("place").alias("centre"))
-               .where("n > 1").withColumn("centre", F.col("centre").bitwiseXOR(F.col("key"))))
+def _sketch_limit(percent: int) -> int:
+    """Differing sketch bits that similar documents stay below but for one pair in a
+    billion: a bit differs with half the dissimilarity, taken six deviations up."""
+    differs = (1 - percent / 100) / 2
+    return ceil(SKETCH_BITS * differs + 6 * sqrt(SKETCH_BITS * differs * (1 - differs))) + 1
+
+
+def _candidates(sets: DataFrame, again: bool = False) -> DataFrame:
+    """Distinct pairs u < v of different groups out of all buckets of ``sets`` (doc_id,
+    bands, known).  The second time each bucket has an order of its own and no centre."""
+    members = (sets.select("doc_id", "known", F.explode("bands").alias("key"))
+               .withColumn("place", F.col("doc_id").bitwiseXOR(F.col("key") if again else F.lit(ORDER))))
+    buckets = members.groupBy("key").agg(F.count("*").alias("n"), F.min("place").alias("first")).where("n > 1")
     runs = F.pmod(F.xxhash64("doc_id"), F.floor(F.col("n") / RUN) + 1)
     order = Window.partitionBy("key", "run").orderBy("place")
-    others = F.array("centre", *[F.lag("doc_id", k).over(order) for k in range(1, NEIGHBOURS + 1)])
+    centre = F.col("first").bitwiseXOR(F.lit(ORDER))
+    others = [F.lag(F.struct("doc_id", "known"), k).over(order) for k in range(1, (NEIGHBOURS_AGAIN if again else NEIGHBOURS) + 1)]
+    if not again:
+        others.append(F.struct(centre.alias("doc_id"), centre.alias("known")))
     return (members.join(buckets, "key").withColumn("run", runs)
-            .select("doc_id", others.alias("others")).select("doc_id", F.explode("others").alias("other")).where("doc_id <> other")
-            .select(F.least("doc_id", "other").alias("u"), F.greatest("doc_id", "other").alias("v")).distinct())
+            .select("doc_id", "known", F.array(*others).alias("others"))
+            .select("doc_id", F.explode(F.filter("others", lambda other: other.known != F.col("known"))).alias("other"))
+            .select(F.least("doc_id", "other.doc_id").alias("u"), F.greatest("doc_id", "other.doc_id").alias("v")).distinct())
+
+
+def _links(texts: DataFrame, pairs: DataFrame, sketches: DataFrame, width: int, percent: int) -> DataFrame:
+    """Those of ``pairs`` that are similar enough."""
+    different = F.bit_count(F.col("a_u").bitwiseXOR(F.col("a_v"))) + F.bit_count(F.col("b_u").bitwiseXOR(F.col("b_v")))
+    pairs = (pairs.join(sketches.toDF("u", "size_u", "a_u", "b_u"), "u").join(sketches.toDF("v", "size_v", "a_v", "b_v"), "v")
+             .where(f"100 * least(size_u, size_v) >= {percent} * greatest(size_u, size_v)")
+             .where((F.least("size_u", "size_v") < SKETCHED) | (different < _sketch_limit(percent))).select("u", "v"))
+    pairs = staged(pairs, "candidate-pairs")
+    wanted = pairs.select(F.col("u").alias("doc_id")).union(pairs.select("v")).distinct()
+    bodies = texts.join(wanted, "doc_id", "left_semi")
+    return staged(pairs.join(bodies.toDF("u", "text_u"), "u").join(bodies.toDF("v", "text_v"), "v")
+                  .mapInArrow(_similar(width, percent), "u long, v long"), "similar-pairs")
 
 
 def near_duplicates(documents: DataFrame, width: int = 5, percent: int = 80) -> DataFrame:
@@ -117,21 +153,20 @@ def near_duplicates(documents: DataFrame, width: int = 5, percent: int = 80) ->
     doc_id, n_shingles and component_id: the smallest doc_id reachable over links.  NULL
     or wordless texts have no shingle and stand alone.  Rows that repeat a doc_id are
     taken as further copies under the same id; other columns are ignored."""
+    if percent < 80:
+        raise ValueError("the bands are laid out for a similarity of 80 % or more")
     texts = documents.select("doc_id", "text").withColumn("doc_id", F.col("doc_id").cast("long"))
-    sets = staged(texts.mapInArrow(_signatures(width), "doc_id long, n_shingles long, set_id binary, bands array<long>"), "shingle-sets")
+    sets = staged(texts.mapInArrow(_signatures(width), "doc_id long, n_shingles long, set_id binary, bands array<long>, sketch array<long>"), "shingle-sets")
     # Equal sets are one class; only its smallest id looks for partners.
-    classes = staged(sets.where("n_shingles > 0").groupBy("set_id").agg(F.min("doc_id").alias("head"), F.max("n_shingles").alias("size")), "set-classes")
+    classes = staged(sets.where("n_shingles > 0").groupBy("set_id").agg(F.min("doc_id").alias("head")), "set-classes")
     heads = sets.join(classes.select(F.col("head").alias("doc_id"), "set_id"), ["doc_id", "set_id"], "left_semi")
-    sizes = classes.select("head", "size")
-    pairs = (_candidates(heads)
-             .join(sizes.toDF("u", "size_u"), "u").join(sizes.toDF("v", "size_v"), "v")
-             .where(f"100 * least(size_u, size_v) >= {percent} * greatest(size_u, size_v)").select("u", "v"))
-    pairs = staged(pairs, "candidate-pairs")
-    wanted = pairs.select(F.explode(F.array("u", "v")).alias("doc_id")).distinct()
-    bodies = texts.join(wanted, "doc_id", "left_semi")
-    links = (pairs.join(bodies.toDF("u", "text_u"), "u").join(bodies.toDF("v", "text_v"), "v")
-             .mapInArrow(_similar(width, percent), "u long, v long"))
+    sketches = staged(heads.select("doc_id", F.col("n_shingles").alias("size"), F.get("sketch", F.lit(0)).alias("a"), F.get("sketch", F.lit(1)).alias("b")), "sketches")
+    links = _links(texts, _candidates(heads.withColumn("known", F.col("doc_id"))), sketches, width, percent)
     groups = connected_components(links)
+    grouped = (heads.select("doc_id", "bands").join(groups.withColumnRenamed("id", "doc_id"), "doc_id", "left")
+               .select("doc_id", "bands", F.coalesce("component", "doc_id").alias("known")))
+    more = _links(texts, _candidates(grouped, again=True), sketches, width, percent)
+    groups = connected_components(groups.select(F.col("id").alias("u"), F.col("component").alias("v")).union(more))
     heads_to_groups = (classes.join(groups.withColumnRenamed("id", "head"), "head", "left")
                        .select("set_id", F.coalesce("component", "head").alias("component")))
     return (sets.join(heads_to_groups, "set_id", "left")
