@@ -227,16 +227,14 @@ def categorical_cardinality(df: DataFrame, max_columns: int = 5) -> DataFrame:
     if not columns:
         return df.sparkSession.createDataFrame(
             [], "column_name string, n_distinct bigint, n_distinct_with_null bigint")
-    return (
-        _distinct_pairs(df, columns)
-        .groupBy("position", "column_name")
-        .agg(F.count("value").alias("n_distinct"),
-             F.max(F.col("value").isNull().cast("bigint")).alias("has_null"))
-        .select("position", "column_name", "n_distinct",
-                (F.col("n_distinct") + F.col("has_null")).alias("n_distinct_with_null"))
-        .orderBy("position")
-        .drop("position")
-    )
+    counts = (_distinct_pairs(df, columns).groupBy("position")
+              .agg(F.count("value").alias("n"), F.max(F.col("value").isNull().cast("bigint")).alias("has_null")))
+    # From the column list, so that an empty table has its rows too.
+    names = df.sparkSession.createDataFrame(columns, "position int, column_name string")
+    distinct = F.coalesce("n", F.lit(0))
+    return (names.join(counts, "position", "left").orderBy("position")
+            .select("column_name", distinct.alias("n_distinct"),
+                    (distinct + F.coalesce("has_null", F.lit(0))).alias("n_distinct_with_null")))
 
 
 def category_values(df: DataFrame, max_columns: int = 5, max_distinct: int = 20) -> DataFrame:

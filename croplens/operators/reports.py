@@ -138,6 +138,13 @@ def production_heatmap(clean: DataFrame) -> DataFrame:
     )
 
 
+def department_month_production(clean: DataFrame) -> DataFrame:
+    """Total production per department and month key: the heat map at monthly grain."""
+    return (clean.groupBy("department", month_key().alias("month_key"))
+            .agg(F.sum("production").alias("total_production"))
+            .orderBy(F.asc_nulls_first("department"), F.asc_nulls_first("month_key")))
+
+
 def monthly_series(clean: DataFrame) -> DataFrame:
     """Production, mean price and record count per year-month key; empty months absent."""
     return (

@@ -13,13 +13,13 @@ from pyspark.sql import functions as F
 from croplens.functions.crop import efficiency_tier as efficiency_tier_col
 from croplens.functions.crop import month_key as month_key_col
 from croplens.functions.crop import sowing_efficiency as sowing_efficiency_col
-from croplens.operators import cleaning, correlation, counts, learning, profiling, reports
+from croplens.operators import arrivals, cleaning, correlation, counts, learning, names, profiling, reports
 from croplens.plans import crop_job, learning_jobs, survey_job
 from croplens.session import join_path, new_run_folder
 from croplens.sources import landing
 from croplens.streaming import crop_stream
 from croplens.sources.sinks import read_csv, write_report_csv, write_rows_csv
-from croplens.sources.tables import crop_records, farm_survey, landing_files
+from croplens.sources.tables import crop_records, farm_survey, landing_files, table_path
 
 
 def _clean(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -226,6 +226,24 @@ def impute_unknown(spark: SparkSession, data_dir: str) -> DataFrame:
     return cleaning.impute_unknown(_survey(spark, data_dir))
 
 
+# ------------------------------------------------------------ names and arrivals
+
+
+def canonical_names(spark: SparkSession, data_dir: str) -> DataFrame:
+    return names.canonical_names(crop_records(spark, data_dir))
+
+
+def late_record_report(spark: SparkSession, data_dir: str) -> DataFrame:
+    return arrivals.late_record_report(crop_records(spark, data_dir))
+
+
+def department_month_production(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Written as one CSV file and read back, as a BI tool would get it."""
+    path = join_path(new_run_folder(spark, "report_csv"), "department_month_production")
+    write_report_csv(reports.department_month_production(_clean(spark, data_dir)), path)
+    return read_csv(spark, path, "department string, month_key string, total_production double")
+
+
 # ------------------------------------------------------------ landing files
 
 
@@ -377,8 +395,12 @@ def survey_profile_job(spark: SparkSession, data_dir: str) -> DataFrame:
 # ------------------------------------------------------------ streaming
 
 
+#: Files of a stored table that a streaming query takes at a time.
+STREAM_FILES = 100
+
+
 def _crop_stream(spark: SparkSession, data_dir: str) -> DataFrame:
-    return crop_stream.record_stream(spark, data_dir, pattern="crop_records.parquet")
+    return crop_stream.table_stream(spark, table_path(data_dir, "crop_records"), STREAM_FILES)
 
 
 def streaming_clean_records(spark: SparkSession, data_dir: str) -> DataFrame:

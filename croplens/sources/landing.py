@@ -127,6 +127,10 @@ def csv_scan_any_encoding(landing: DataFrame) -> DataFrame:
     )
 
 
+#: Decimal numbers; a cast alone would also take ``12d`` and ``NaN``.
+NUMBER = r"^\s*[+-]?([0-9]+(\.[0-9]*)?|\.[0-9]+)([eE][+-]?[0-9]+)?\s*$"
+
+
 def crop_csv_load(landing: DataFrame, observation: Observation | None = None) -> DataFrame:
     """Data lines typed into the crop table's columns.
 
@@ -142,7 +146,7 @@ def crop_csv_load(landing: DataFrame, observation: Observation | None = None) ->
         if dtype == "string":
             typed.append(source.alias(name))
         else:
-            value = source.try_cast(dtype)
+            value = F.when(source.rlike(NUMBER), source.try_cast(dtype))
             typed.append(value.alias(name))
             unreadable.append(F.when(source.isNotNull() & value.isNull(), 1).otherwise(0))
     out = text.select("file_name", *typed, (sum(unreadable[1:], unreadable[0])).alias("_bad"))

@@ -39,6 +39,16 @@ def record_stream(spark: SparkSession, source_dir: str, pattern: str = "*.parque
     return reader.parquet(source_dir)
 
 
+def table_stream(spark: SparkSession, path: str, max_files_per_trigger: int | None = None) -> DataFrame:
+    """A stored table as a stream, be it one Parquet file or a folder of them; files are
+    taken in order of their modification time."""
+    reader = spark.readStream.schema(spark.read.parquet(path).schema)
+    if max_files_per_trigger:
+        reader = reader.option("maxFilesPerTrigger", str(max_files_per_trigger))
+    # A stream doesn't take a single file's path, but takes a pattern that only it matches.
+    return reader.parquet(f"{path[:-1]}[{path[-1]}]")
+
+
 def _run(writer, available_now: bool):
     query = (writer.trigger(availableNow=True) if available_now
              else writer.trigger(processingTime="1 minute")).start()
