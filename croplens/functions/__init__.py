@@ -1,35 +1 @@
 """Column expressions shared by the operators."""
-
-from croplens.functions.crop import (
-    CROP_MEASURES,
-    EFFICIENCY_TIERS,
-    PRODUCTION_TIERS,
-    efficiency_tier,
-    harvest_efficiency,
-    measure,
-    month_key,
-    production_tier,
-    revenue,
-    sowing_efficiency,
-    split_bucket,
-    tier,
-)
-from croplens.functions.missing import is_float_type, is_missing, is_numeric_type
-
-__all__ = [
-    "CROP_MEASURES",
-    "EFFICIENCY_TIERS",
-    "PRODUCTION_TIERS",
-    "efficiency_tier",
-    "harvest_efficiency",
-    "is_float_type",
-    "is_missing",
-    "is_numeric_type",
-    "measure",
-    "month_key",
-    "production_tier",
-    "revenue",
-    "sowing_efficiency",
-    "split_bucket",
-    "tier",
-]

@@ -18,7 +18,6 @@ from pyspark.sql import functions as F
 
 from croplens.functions.crop import split_bucket
 from croplens.operators.quantiles import lower_median
-from croplens.session import at_least_default_parallelism
 
 # Model inputs, in the order the models see them.
 FEATURES = ("sown", "harvested", "standing", "price")
@@ -98,18 +97,21 @@ def train_test_split(df: DataFrame, key: str = "record_id", train_percent: int =
         "is_train", F.col("bucket") < F.lit(train_percent))
 
 
-def training_layout(df: DataFrame, key: str = "record_id") -> DataFrame:
-    """Training rows in a layout fixed by their key: hashed by ``key`` over at least
-    the cluster's default parallelism, sorted by ``key`` inside each partition.
+#: Partitions of the network's training rows.  Gradient sums are added partition by
+#: partition, so this number is part of the model's definition; more cores can be used
+#: by raising it.
+TRAINING_PARTITIONS = 16
 
-    Gradient sums are added in partition and block order, and L-BFGS can stop
-    early or late on tiny rounding differences; a key-determined layout makes the
-    fitted model independent of how the rows happened to arrive.  The shuffle is
-    paid once, before the training passes that reuse the persisted rows."""
-    if key not in df.columns:
-        return at_least_default_parallelism(df)
-    n = max(df.rdd.getNumPartitions(), df.sparkSession.sparkContext.defaultParallelism)
-    return df.repartition(n, key).sortWithinPartitions(key)
+
+def training_layout(df: DataFrame, key: str = "record_id", partitions: int = TRAINING_PARTITIONS) -> DataFrame:
+    """Training rows hashed by ``key`` over a given number of partitions and sorted in each.
+
+    L-BFGS can stop early or late on tiny rounding differences; with this layout the
+    fitted model depends on neither how the rows arrived nor the cluster.  Without the
+    key column all columns take its place.  The shuffle is paid once, before the passes
+    that reuse the persisted rows."""
+    keys = [key] if key in df.columns else df.columns
+    return df.repartition(partitions, *keys).sortWithinPartitions(*keys)
 
 
 def _vectors(df: DataFrame, inputs) -> DataFrame:
@@ -140,7 +142,7 @@ def tree_regressor(train: DataFrame, test: DataFrame, inputs=None, max_depth: in
                    min_instances_per_node: int = 5, max_bins: int = 32, seed: int = 123):
     """Fits a regression tree on ``train`` and scores ``test``; ``(model, scored)``."""
     inputs = list(inputs or scaled_names())
-    fit_rows = _vectors(training_layout(train), inputs).select("features", "label")
+    fit_rows = _vectors(train, inputs).select("features", "label")
     fit_rows = fit_rows.persist(StorageLevel.MEMORY_AND_DISK)
     try:
         estimator = DecisionTreeRegressor(

@@ -8,7 +8,6 @@ a laptop run) gets a fresh folder of its own.
 
 from __future__ import annotations
 
-import os
 import tempfile
 import uuid
 
@@ -40,30 +39,3 @@ def new_run_folder(spark: SparkSession, label: str) -> str:
 def join_path(root: str, *parts: str) -> str:
     """Join path parts with '/', also for URIs such as hdfs:// or s3a://."""
     return "/".join([root.rstrip("/"), *[p.strip("/") for p in parts]])
-
-
-def is_local_path(path: str) -> bool:
-    return "://" not in path or path.startswith("file:")
-
-
-def local_os_path(path: str) -> str:
-    return path[len("file:"):] if path.startswith("file:") else path
-
-
-def ensure_local_parent(path: str) -> None:
-    """Create the parent folder of a local path; remote stores need none."""
-    if is_local_path(path):
-        os.makedirs(os.path.dirname(local_os_path(path)) or ".", exist_ok=True)
-
-
-def at_least_default_parallelism(df, *keys):
-    """``df`` spread over at least the cluster's default parallelism.
-
-    Small inputs can arrive as one or two scan partitions, which would leave most
-    cores idle in CPU-heavy steps (parsing, iterative training).  Large inputs
-    already have more partitions than cores and are returned unchanged, so this
-    never adds a shuffle where the data is big."""
-    target = df.sparkSession.sparkContext.defaultParallelism
-    if df.rdd.getNumPartitions() >= target:
-        return df
-    return df.repartition(target, *keys) if keys else df.repartition(target)

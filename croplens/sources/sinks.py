@@ -72,8 +72,3 @@ def stage_table(df: DataFrame, path: str) -> DataFrame:
     column pruning and filter pushdown, and survive the loss of executors."""
     df.write.mode("overwrite").parquet(path)
     return df.sparkSession.read.parquet(path)
-
-
-def write_text_lines(df: DataFrame, column: str, path: str) -> None:
-    """Writes one text file of the given string column, in row order."""
-    df.select(column).coalesce(1).write.mode("overwrite").text(path)

@@ -63,3 +63,13 @@ def test_tree_quality_and_importances(spark, rows):
     assert ours["mae"] < baseline
     importances = [r.importance for r in learning.feature_importances(spark, model).collect()]
     assert all(v >= 0 for v in importances) and sum(importances) == pytest.approx(1.0)
+
+
+@pytest.mark.parametrize("partitions", [1, 4, 16])
+def test_mlp_floor_on_any_layout(rows, monkeypatch, partitions):
+    split, _ = learning_jobs.classification_inputs(rows)
+    train, test = split.where("is_train"), split.where("NOT is_train")
+    layout = learning.training_layout
+    monkeypatch.setattr(learning, "training_layout", lambda df: layout(df, partitions=partitions))
+    _, scored = learning.mlp_classifier(train, test)
+    assert scored.where("label = prediction").count() >= 0.70 * scored.count()
