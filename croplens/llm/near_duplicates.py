@@ -22,7 +22,7 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from croplens.llm.components import connected_components
-from croplens.llm.staging import staged
+from croplens.llm.staging import broadcast_if_small, staged
 from croplens.llm.words import hashed_words, mix, shingles
 
 #: With 32 bands of 5 bins, a pair of similarity 0.8 misses every band about 3 times
@@ -37,7 +37,7 @@ RUN = 10_000
 
 #: Bits of a document's sketch, one of each of the first bins.  Sets smaller than
 #: ``SKETCHED`` fill too few bins for a judgement by sketch.
-SKETCH_BITS, SKETCHED = 128, 400
+SKETCH_BITS, SKETCHED = 128, 200
 
 #: Buckets order documents by their id XOR this number, which also gives the id back.
 ORDER = 0x2545F4914F6CDD1D
@@ -108,9 +108,9 @@ def _similar(width: int, percent: int):
 
 def _sketch_limit(percent: int) -> int:
     """Differing sketch bits that similar documents stay below but for one pair in a
-    billion: a bit differs with half the dissimilarity, taken six deviations up."""
+    million: a bit differs with half the dissimilarity, taken five deviations up."""
     differs = (1 - percent / 100) / 2
-    return ceil(SKETCH_BITS * differs + 6 * sqrt(SKETCH_BITS * differs * (1 - differs))) + 1
+    return ceil(SKETCH_BITS * differs + 5 * sqrt(SKETCH_BITS * differs * (1 - differs))) + 1
 
 
 def _candidates(sets: DataFrame, again: bool = False) -> DataFrame:
@@ -139,7 +139,7 @@ def _links(texts: DataFrame, pairs: DataFrame, sketches: DataFrame, width: int,
              .where((F.least("size_u", "size_v") < SKETCHED) | (different < _sketch_limit(percent))).select("u", "v"))
     pairs = staged(pairs, "candidate-pairs")
     wanted = pairs.select(F.col("u").alias("doc_id")).union(pairs.select("v")).distinct()
-    bodies = texts.join(wanted, "doc_id", "left_semi")
+    bodies = texts.join(broadcast_if_small(wanted), "doc_id", "left_semi")
     return staged(pairs.join(bodies.toDF("u", "text_u"), "u").join(bodies.toDF("v", "text_v"), "v")
                   .mapInArrow(_similar(width, percent), "u long, v long"), "similar-pairs")
 
