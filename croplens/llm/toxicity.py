@@ -25,6 +25,8 @@ SLOT_BITS = 22
 STEM_BYTES = 4
 #: Labelled documents that the model is fitted on at most; a fixed choice by hash.
 TRAINING_DOCUMENTS = 20_000
+#: Texts whose features are in memory at once.
+TOGETHER = 256
 
 
 class Model(NamedTuple):
@@ -91,8 +93,10 @@ def train_toxicity(documents: DataFrame, labels: DataFrame,
 
     def as_slots(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
-            slots = pa.array([x.astype(np.int32) for x in _feature_sets(batch["text"])], pa.list_(pa.int32()))
-            yield pa.RecordBatch.from_arrays([batch["doc_id"], batch["label"], slots], ["doc_id", "label", "slots"])
+            for at in range(0, len(batch), TOGETHER):
+                part = batch.slice(at, TOGETHER)
+                slots = pa.array([x.astype(np.int32) for x in _feature_sets(part["text"])], pa.list_(pa.int32()))
+                yield pa.RecordBatch.from_arrays([part["doc_id"], part["label"], slots], ["doc_id", "label", "slots"])
 
     def fit(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         examples = [(slots.values.to_numpy(), label) for batch in batches
@@ -120,8 +124,8 @@ def toxicity_score(text: Column, model: Model) -> Column:
         dense = np.zeros(1 << SLOT_BITS, np.float32)
         dense[shared.slots] = shared.weights
         total = np.full(len(texts), shared.bias)
-        for at in range(0, len(texts), 256):
-            part = texts[at:at + 256]
+        for at in range(0, len(texts), TOGETHER):
+            part = texts[at:at + TOGETHER]
             text, slot = _features(part)
             used = dense[slot] != 0
             hits = np.unique(np.stack([text[used], slot[used]]), axis=1)
