@@ -1,7 +1,7 @@
 """The crop analysis job: load, clean once, write every report, extract and model.
 
-The clean table is written once as Parquet in a work folder and every output reads
-that table, so the raw records are scanned and cleaned a single time and each
+The clean table is written once as Parquet in a folder that the job removes at its
+end, and every output reads that table, so the raw records are scanned and cleaned a single time and each
 report reads only the columns it needs.  Reports (one row per department, crop,
 year or month) are written as one CSV file each; row-level outputs (the correlation
 extract and the predictions) are written by all tasks in parallel.  Each output
@@ -15,13 +15,14 @@ import time
 from concurrent.futures import ThreadPoolExecutor
 from dataclasses import dataclass, field
 
-from pyspark.sql import DataFrame, Observation
+from pyspark.sql import DataFrame, Observation, SparkSession
 from pyspark.sql import functions as F
 
 from croplens.operators import cleaning, reports
 from croplens.plans import learning_jobs
-from croplens.session import join_path
-from croplens.sources.sinks import stage_table, write_report_csv, write_rows_csv
+from croplens.session import join_path, work_folder
+from croplens.sources.landing import landed_crop_records, landing_folder
+from croplens.sources.sinks import read_csv, stage_table, write_report_csv, write_rows_csv
 
 log = logging.getLogger(__name__)
 
@@ -51,9 +52,9 @@ class CropRun:
 
 def stage_clean(raw: DataFrame, work_dir: str) -> tuple[DataFrame, int]:
     """Cleans the raw table once into a Parquet table; returns it and its row count
-    (counted while writing)."""
+    (counted while writing).  Columns that no output reads are left out."""
     obs = Observation("clean")
-    clean = cleaning.clean_crops(raw).observe(obs, F.count(F.lit(1)).alias("rows"))
+    clean = cleaning.clean_crops(raw).drop("province", "loaded_at").observe(obs, F.count(F.lit(1)).alias("rows"))
     staged = stage_table(clean, join_path(work_dir, "clean"))
     return staged, int(obs.get["rows"])
 
@@ -83,21 +84,31 @@ def _timed(step):
 
 
 def _report(df: DataFrame, path: str, preview: int = 0, label: str = "") -> int:
+    written = write_report_csv(df, path)
     if preview:
-        _show(df, preview, label)
-    return write_report_csv(df, path)
+        _show(read_csv(df.sparkSession, path, df.schema), preview, label)
+    return written
 
 
-def crop_analysis(raw: DataFrame, output_root: str, work_dir: str | None = None,
-                  concurrent_reports: int = 4) -> CropRun:
+def analyze_landing_folder(spark: SparkSession, input_path: str, output_root: str) -> CropRun:
+    """The whole job from raw files to reports: reads the CSV files under ``input_path``,
+    in UTF-8 or Latin-1, and writes the eleven outputs under ``output_root``."""
+    return crop_analysis(landed_crop_records(landing_folder(spark, input_path)), output_root)
+
+
+def crop_analysis(raw: DataFrame, output_root: str, concurrent_reports: int = 4) -> CropRun:
     """Runs the whole job; returns one row per written output with its row count.
 
     After the clean table is staged, the five reports are independent Spark jobs:
     they are submitted from ``concurrent_reports`` driver threads while the two
     models train, so small report stages fill cores the training passes leave
     idle."""
+    with work_folder(raw.sparkSession, "crop-analysis") as work_dir:
+        return _write_outputs(raw, output_root, work_dir, concurrent_reports)
+
+
+def _write_outputs(raw: DataFrame, output_root: str, work_dir: str, concurrent_reports: int) -> CropRun:
     spark = raw.sparkSession
-    work_dir = work_dir or join_path(output_root, "_work")
     out = {name: join_path(output_root, name) for name in OUTPUTS}
     written: dict[str, int] = {}
     started = time.perf_counter()
@@ -149,9 +160,9 @@ def crop_analysis(raw: DataFrame, output_root: str, work_dir: str | None = None,
     return CropRun(outputs, run_metrics, written)
 
 
-def bi_extracts(raw: DataFrame, output_root: str, work_dir: str | None = None) -> DataFrame:
-    """Writes the three BI extracts; one row per extract with its row count."""
-    clean, _ = stage_clean(raw, work_dir or join_path(output_root, "_work"))
-    written = write_bi_extracts(clean, output_root)
+def bi_extracts(raw: DataFrame, output_root: str) -> DataFrame:
+    """Writes the three BI extracts; one row per extract with its row count.  Each reads
+    the few columns it needs from the raw table."""
+    written = write_bi_extracts(cleaning.clean_crops(raw), output_root)
     return raw.sparkSession.createDataFrame(
         [(name, written[name]) for name in BI_EXTRACTS], "extract string, n_rows bigint")

@@ -10,6 +10,8 @@ from __future__ import annotations
 
 import tempfile
 import uuid
+from collections.abc import Iterator
+from contextlib import contextmanager
 
 from pyspark.sql import SparkSession
 
@@ -36,6 +38,18 @@ def new_run_folder(spark: SparkSession, label: str) -> str:
     return f"{shared_root(spark)}/croplens/{label}-{uuid.uuid4().hex[:12]}"
 
 
+@contextmanager
+def work_folder(spark: SparkSession, label: str) -> Iterator[str]:
+    """A new folder for tables that only the steps inside the ``with`` block read; it is
+    removed after them, also when one fails."""
+    folder = new_run_folder(spark, label)
+    try:
+        yield folder
+    finally:
+        path = spark._jvm.org.apache.hadoop.fs.Path(folder)
+        path.getFileSystem(spark._jsc.hadoopConfiguration()).delete(path, True)
+
+
 def join_path(root: str, *parts: str) -> str:
     """Join path parts with '/', also for URIs such as hdfs:// or s3a://."""
     return "/".join([root.rstrip("/"), *[p.strip("/") for p in parts]])

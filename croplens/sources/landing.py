@@ -131,6 +131,17 @@ def crop_csv_load(landing: DataFrame, observation: Observation | None = None) ->
     with an ``observation`` those fields are counted as ``unreadable_numbers`` (and
     the rows as ``rows``) while the result is computed, without a second pass.
     """
+    return _typed_lines(landing, observation).drop("line_no")
+
+
+def landed_crop_records(landing: DataFrame, observation: Observation | None = None) -> DataFrame:
+    """The rows of ``crop_csv_load`` as crop records: ``record_id`` joins file name and
+    line number, so that a file read again gives its rows the same keys."""
+    key = F.concat_ws(":", "file_name", F.col("line_no").cast("string"))
+    return _typed_lines(landing, observation).select(key.alias("record_id"), *CROP_FIELD_NAMES)
+
+
+def _typed_lines(landing: DataFrame, observation: Observation | None) -> DataFrame:
     text = csv_scan_any_encoding(landing)
     typed = []
     unreadable = []
@@ -142,7 +153,7 @@ def crop_csv_load(landing: DataFrame, observation: Observation | None = None) ->
             value = F.when(source.rlike(NUMBER), source.try_cast(dtype))
             typed.append(value.alias(name))
             unreadable.append(F.when(source.isNotNull() & value.isNull(), 1).otherwise(0))
-    out = text.select("file_name", *typed, (sum(unreadable[1:], unreadable[0])).alias("_bad"))
+    out = text.select("file_name", "line_no", *typed, (sum(unreadable[1:], unreadable[0])).alias("_bad"))
     if observation is not None:
         out = out.observe(observation, F.count(F.lit(1)).alias("rows"),
                           F.coalesce(F.sum("_bad"), F.lit(0)).alias("unreadable_numbers"))
