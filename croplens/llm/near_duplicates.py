@@ -18,7 +18,7 @@ from math import ceil, sqrt
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from croplens.llm.components import connected_components
@@ -38,6 +38,10 @@ RUN = 10_000
 #: Bits of a document's sketch, one of each of the first bins.  Sets smaller than
 #: ``SKETCHED`` fill too few bins for a judgement by sketch.
 SKETCH_BITS, SKETCHED = 128, 200
+#: Further bits of the sketch: whether an odd number of shingles hashes to each.  A
+#: shingle that only one of two sets has changes one of them, so as many bits differ at
+#: most as there are such shingles.  That tells small sets apart without losing a pair.
+PARITY_BITS = 256
 
 #: Buckets order documents by their id XOR this number, which also gives the id back.
 ORDER = 0x2545F4914F6CDD1D
@@ -67,7 +71,9 @@ def signatures(sets: list[np.ndarray]) -> tuple[np.ndarray, np.ndarray]:
     keys = np.broadcast_to(np.arange(BANDS, dtype=np.uint64), bands.shape[:2]).copy()
     for k in range(ROWS):
         keys = mix(keys * _ROW_STEP + bands[:, :, k])
-    sketch = np.packbits((result[:, :SKETCH_BITS] & np.uint64(1)).astype(bool), axis=1)
+    shingles_at = np.bincount(owner * PARITY_BITS + (values % np.uint64(BINS * PARITY_BITS) // np.uint64(BINS)).astype(np.int64),
+                              minlength=len(sets) * PARITY_BITS).reshape(len(sets), PARITY_BITS)
+    sketch = np.packbits(np.concatenate([result[:, :SKETCH_BITS] & np.uint64(1), shingles_at.astype(np.uint64) & np.uint64(1)], axis=1).astype(bool), axis=1)
     return keys.view(np.int64), sketch.view(np.int64)
 
 
@@ -131,12 +137,18 @@ def _candidates(sets: DataFrame, again: bool = False) -> DataFrame:
             .select(F.least("doc_id", "other.doc_id").alias("u"), F.greatest("doc_id", "other.doc_id").alias("v")).distinct())
 
 
+def _differing(first_bit: int, bits: int) -> Column:
+    """How many of ``bits`` bits differ between sketch_u and sketch_v."""
+    words = range(first_bit // 64, (first_bit + bits) // 64)
+    return sum((F.bit_count(F.get("sketch_u", F.lit(k)).bitwiseXOR(F.get("sketch_v", F.lit(k)))) for k in words), F.lit(0))
+
+
 def _links(texts: DataFrame, pairs: DataFrame, sketches: DataFrame, width: int, percent: int) -> DataFrame:
     """Those of ``pairs`` that are similar enough."""
-    different = F.bit_count(F.col("a_u").bitwiseXOR(F.col("a_v"))) + F.bit_count(F.col("b_u").bitwiseXOR(F.col("b_v")))
-    pairs = (pairs.join(sketches.toDF("u", "size_u", "a_u", "b_u"), "u").join(sketches.toDF("v", "size_v", "a_v", "b_v"), "v")
+    pairs = (pairs.join(sketches.toDF("u", "size_u", "sketch_u"), "u").join(sketches.toDF("v", "size_v", "sketch_v"), "v")
              .where(f"100 * least(size_u, size_v) >= {percent} * greatest(size_u, size_v)")
-             .where((F.least("size_u", "size_v") < SKETCHED) | (different < _sketch_limit(percent))).select("u", "v"))
+             .where((100 + percent) * _differing(SKETCH_BITS, PARITY_BITS) <= (100 - percent) * (F.col("size_u") + F.col("size_v")))
+             .where((F.least("size_u", "size_v") < SKETCHED) | (_differing(0, SKETCH_BITS) < _sketch_limit(percent))).select("u", "v"))
     pairs = staged(pairs, "candidate-pairs")
     wanted = pairs.select(F.col("u").alias("doc_id")).union(pairs.select("v")).distinct()
     bodies = texts.join(broadcast_if_small(wanted), "doc_id", "left_semi")
@@ -160,7 +172,7 @@ def near_duplicates(documents: DataFrame, width: int = 5, percent: int = 80) ->
     # Equal sets are one class; only its smallest id looks for partners.
     classes = staged(sets.where("n_shingles > 0").groupBy("set_id").agg(F.min("doc_id").alias("head")), "set-classes")
     heads = sets.join(classes.select(F.col("head").alias("doc_id"), "set_id"), ["doc_id", "set_id"], "left_semi")
-    sketches = staged(heads.select("doc_id", F.col("n_shingles").alias("size"), F.get("sketch", F.lit(0)).alias("a"), F.get("sketch", F.lit(1)).alias("b")), "sketches")
+    sketches = staged(heads.select("doc_id", F.col("n_shingles").alias("size"), "sketch"), "sketches")
     links = _links(texts, _candidates(heads.withColumn("known", F.col("doc_id"))), sketches, width, percent)
     groups = connected_components(links)
     grouped = (heads.select("doc_id", "bands").join(groups.withColumnRenamed("id", "doc_id"), "doc_id", "left")
