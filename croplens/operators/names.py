@@ -27,9 +27,14 @@ def _canonical(column: pa.Array) -> pa.Array:
     return known.take(coded.indices)
 
 
+def unify_names(records: DataFrame, *columns: str) -> DataFrame:
+    """``records`` with the names in ``columns`` replaced by their canonical form."""
+    return records.withColumns({column: _canonical(column) for column in columns})
+
+
 def canonical_names(records: DataFrame) -> DataFrame:
     """record_id, department and crop of every record, names in canonical form.
 
     Spark has no function that composes accents, hence the Arrow function.  NULL stays
     NULL, and a name of white space only becomes NULL."""
-    return records.select("record_id", _canonical("department").alias("department"), _canonical("crop").alias("crop"))
+    return unify_names(records.select("record_id", "department", "crop"), "department", "crop")

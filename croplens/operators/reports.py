@@ -158,6 +158,16 @@ def monthly_series(clean: DataFrame) -> DataFrame:
     )
 
 
+def crop_year_over_year(accepted: DataFrame) -> DataFrame:
+    """Production of each department and crop by year, next to that of the calendar year
+    before; NULL names are groups of their own, and records without a year are left out."""
+    yearly = (accepted.where("year IS NOT NULL").groupBy("department", "crop", "year")
+              .agg(F.sum("production").alias("total_production")))
+    year_before = Window.partitionBy("department", "crop").orderBy("year").rangeBetween(-1, -1)
+    return (yearly.withColumn("previous_production", F.max("total_production").over(year_before))
+            .withColumn("change_ratio", F.try_divide("total_production", "previous_production")))
+
+
 def production_rank(yearly: DataFrame) -> DataFrame:
     """Numbers all department-years together 1..n by total production, highest
     first, then department and year ascending (NULL first); no shared ranks."""

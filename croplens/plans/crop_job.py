@@ -22,7 +22,7 @@ from croplens.operators import cleaning, reports
 from croplens.plans import learning_jobs
 from croplens.session import join_path, work_folder
 from croplens.sources.landing import landed_crop_records, landing_folder
-from croplens.sources.sinks import read_csv, stage_table, write_report_csv, write_rows_csv
+from croplens.sources.sinks import CSV_READ_OPTIONS, read_csv, stage_table, write_report_csv, write_rows_csv
 
 log = logging.getLogger(__name__)
 
@@ -93,7 +93,28 @@ def _report(df: DataFrame, path: str, preview: int = 0, label: str = "") -> int:
 def analyze_landing_folder(spark: SparkSession, input_path: str, output_root: str) -> CropRun:
     """The whole job from raw files to reports: reads the CSV files under ``input_path``,
     in UTF-8 or Latin-1, and writes the eleven outputs under ``output_root``."""
-    return crop_analysis(landed_crop_records(landing_folder(spark, input_path)), output_root)
+    return analyze_landing_files(landing_folder(spark, input_path), output_root)
+
+
+def analyze_landing_files(landing: DataFrame, output_root: str) -> CropRun:
+    """The same for a table of landing files.  Fields that should be numbers but aren't are
+    read as missing, and their count is logged."""
+    fields = Observation("landing")
+    run = crop_analysis(landed_crop_records(landing, fields), output_root)
+    log.info("%s of %s lines' numbers are unreadable", fields.get["unreadable_numbers"], fields.get["rows"])
+    return run
+
+
+def production_totals(run: CropRun, output_root: str) -> DataFrame:
+    """The run's outputs with the total production that each written one holds, to check
+    that the reports agree; NULL for outputs without production totals."""
+    spark, rows = run.outputs.sparkSession, []
+    for name, n_rows in run.written.items():
+        column = "production" if name == "correlation_extract" else "total_production"
+        written = spark.read.options(**CSV_READ_OPTIONS).csv(join_path(output_root, name))
+        total = written.agg(F.sum(F.col(column).cast("double"))).first()[0] if column in written.columns else None
+        rows.append((name, n_rows, total))
+    return spark.createDataFrame(rows, "output string, n_rows bigint, total_production double")
 
 
 def crop_analysis(raw: DataFrame, output_root: str, concurrent_reports: int = 4) -> CropRun:

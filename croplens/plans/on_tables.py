@@ -13,8 +13,8 @@ from pyspark.sql import functions as F
 from croplens.functions.crop import efficiency_tier as efficiency_tier_col
 from croplens.functions.crop import month_key as month_key_col
 from croplens.functions.crop import sowing_efficiency as sowing_efficiency_col
-from croplens.operators import arrivals, cleaning, correlation, counts, learning, names, profiling, reports
-from croplens.plans import crop_job, learning_jobs, survey_job
+from croplens.operators import arrivals, cleaning, correlation, counts, learning, names, profiling, reports, yields
+from croplens.plans import crop_job, curation_job, learning_jobs, scoring_job, survey_job
 from croplens.session import join_path, new_run_folder
 from croplens.sources import landing
 from croplens.streaming import crop_stream
@@ -244,6 +244,33 @@ def department_month_production(spark: SparkSession, data_dir: str) -> DataFrame
     return read_csv(spark, path, "department string, month_key string, total_production double")
 
 
+def crop_yield_check(spark: SparkSession, data_dir: str) -> DataFrame:
+    return yields.crop_yield_check(crop_records(spark, data_dir))
+
+
+def _curated(spark: SparkSession, data_dir: str) -> curation_job.Curated:
+    return curation_job.curate_records(crop_records(spark, data_dir), new_run_folder(spark, "curated"))
+
+
+def crop_curation_job(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Every record once, accepted or with its problem."""
+    tables = _curated(spark, data_dir)
+    return tables.accepted.unionByName(tables.quarantine)
+
+
+def crop_year_over_year(spark: SparkSession, data_dir: str) -> DataFrame:
+    return reports.crop_year_over_year(_curated(spark, data_dir).accepted)
+
+
+def production_scoring_job(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Predictions for records that arrived since the model was trained."""
+    run = new_run_folder(spark, "production-scoring")
+    tables = _curated(spark, data_dir)
+    scoring_job.train_production_model(tables.accepted, join_path(run, "model"))
+    return scoring_job.score_arrivals(tables.accepted.unionByName(tables.quarantine), join_path(run, "model"),
+                                      join_path(run, "predictions"))
+
+
 # ------------------------------------------------------------ landing files
 
 
@@ -349,6 +376,12 @@ def crop_analysis_job(spark: SparkSession, data_dir: str) -> DataFrame:
     return crop_job.crop_analysis(crop_records(spark, data_dir), new_run_folder(spark, "crop_analysis")).outputs
 
 
+def csv_analysis_job(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The crop job from raw CSV files, with the production total of each output."""
+    target = new_run_folder(spark, "csv_analysis")
+    return crop_job.production_totals(crop_job.analyze_landing_files(landing_files(spark, data_dir), target), target)
+
+
 def crop_run_metrics(spark: SparkSession, data_dir: str) -> DataFrame:
     return crop_job.crop_analysis(crop_records(spark, data_dir), new_run_folder(spark, "crop_analysis")).run_metrics
 
@@ -409,6 +442,13 @@ def streaming_clean_records(spark: SparkSession, data_dir: str) -> DataFrame:
     return spark.read.parquet(result)
 
 
+def streaming_crop_csv_load(spark: SparkSession, data_dir: str) -> DataFrame:
+    files = crop_stream.table_stream(spark, table_path(data_dir, "landing_files"), STREAM_FILES)
+    result, checkpoint = crop_stream.run_folders(new_run_folder(spark, "stream_csv_load"))
+    crop_stream.stream_crop_csv_load(files, result, checkpoint)
+    return spark.read.parquet(result)
+
+
 def streaming_monthly_series(spark: SparkSession, data_dir: str) -> DataFrame:
     result, checkpoint = crop_stream.run_folders(new_run_folder(spark, "stream_monthly"))
     crop_stream.stream_monthly_series(_crop_stream(spark, data_dir), result, checkpoint)

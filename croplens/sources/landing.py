@@ -124,12 +124,13 @@ def csv_scan_any_encoding(landing: DataFrame) -> DataFrame:
 NUMBER = r"^\s*[+-]?([0-9]+(\.[0-9]*)?|\.[0-9]+)([eE][+-]?[0-9]+)?\s*$"
 
 
-def crop_csv_load(landing: DataFrame, observation: Observation | None = None) -> DataFrame:
+def crop_csv_load(landing: DataFrame, observation: Observation | str | None = None) -> DataFrame:
     """Data lines typed into the crop table's columns.
 
     A numeric field that is present but not a number (such as ``s/d``) becomes NULL;
     with an ``observation`` those fields are counted as ``unreadable_numbers`` (and
-    the rows as ``rows``) while the result is computed, without a second pass.
+    the rows as ``rows``) while the result is computed, without a second pass.  A stream
+    takes a name instead and reports the counts in its progress.
     """
     return _typed_lines(landing, observation).drop("line_no")
 
@@ -141,7 +142,7 @@ def landed_crop_records(landing: DataFrame, observation: Observation | None = No
     return _typed_lines(landing, observation).select(key.alias("record_id"), *CROP_FIELD_NAMES)
 
 
-def _typed_lines(landing: DataFrame, observation: Observation | None) -> DataFrame:
+def _typed_lines(landing: DataFrame, observation: Observation | str | None) -> DataFrame:
     text = csv_scan_any_encoding(landing)
     typed = []
     unreadable = []

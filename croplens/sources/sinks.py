@@ -57,15 +57,6 @@ def read_csv(spark: SparkSession, path: str, schema) -> DataFrame:
     return spark.read.schema(schema).options(**CSV_READ_OPTIONS).csv(path)
 
 
-def csv_scan(spark: SparkSession, path: str, schema=None, multi_line: bool = False) -> DataFrame:
-    """Reads CSV with a header from any Hadoop-compatible path.  Without a schema
-    the types are inferred (one extra pass); a given schema skips that pass.  Large
-    files are split over tasks unless ``multi_line`` says that fields hold line breaks."""
-    reader = spark.read.options(**CSV_READ_OPTIONS).option("multiLine", multi_line)
-    reader = reader.schema(schema) if schema is not None else reader.option("inferSchema", "true")
-    return reader.csv(path)
-
-
 def stage_table(df: DataFrame, path: str) -> DataFrame:
     """Writes an intermediate table as Parquet and reads it back.
 

@@ -21,12 +21,17 @@ restarted query neither skips nor re-counts a file.
 
 from __future__ import annotations
 
+import logging
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from croplens.functions.crop import month_key
 from croplens.operators.cleaning import clean_crops
 from croplens.session import join_path
+from croplens.sources.landing import crop_csv_load
+
+log = logging.getLogger(__name__)
 
 
 def record_stream(spark: SparkSession, source_dir: str, pattern: str = "*.parquet",
@@ -67,6 +72,22 @@ def stream_clean_records(stream: DataFrame, output_dir: str, checkpoint_dir: str
     return _run(writer, available_now)
 
 
+def stream_crop_csv_load(files: DataFrame, output_dir: str, checkpoint_dir: str,
+                         available_now: bool = True):
+    """Appends the typed lines of arriving landing files to a Parquet table.
+
+    Fields that should be numbers but aren't are stored as NULL and counted in the
+    progress of each batch, under ``landing``."""
+    writer = (crop_csv_load(files, "landing").writeStream.format("parquet")
+              .option("checkpointLocation", checkpoint_dir)
+              .option("path", output_dir)
+              .outputMode("append"))
+    query = _run(writer, available_now)
+    for progress in query.recentProgress:
+        log.info("batch %s: %s", progress.batchId, progress.observedMetrics.get("landing"))
+    return query
+
+
 def _replace_with(result_dir: str, order: list[str]):
     def write(batch: DataFrame, batch_id: int) -> None:
         # complete mode: the batch is the whole (small) result table

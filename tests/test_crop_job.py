@@ -7,7 +7,7 @@ import os
 from croplens.plans import crop_job
 from croplens.session import shared_root
 from croplens.sources import landing
-from croplens.sources.sinks import csv_scan
+from croplens.sources.csv_folder import csv_scan
 from croplens.sources.tables import landing_files
 
 ROW_LEVEL = {"correlation_extract", "mlp_predictions", "tree_predictions"}
