@@ -4,16 +4,14 @@ Spark's exact ``percentile`` keeps every distinct value of a group in one buffer
 so a global median of a billion distinct doubles lands in a single task.  Here the
 k-th smallest value is found by narrowing a bracket instead:
 
-1. ``percentile_approx`` (a bounded sketch, merged map-side) proposes two values
-   just below and just above the wanted rank inside the current bracket;
-2. one aggregate of exact counts checks that the rank lies between them and
-   becomes the new bracket;
-3. once a bracket holds at most ``finish_limit`` values, they are sorted inside one
-   aggregate buffer (size checked first) and the value at the rank is read.
-
-Each step is one scan with partial aggregation; with the default sketch accuracy a
-bracket shrinks about 2,500-fold per round, so a trillion rows need three rounds.
-All targets (columns and ranks) advance together, one aggregate per step.
+1. ``percentile_approx`` (a bounded sketch, merged map-side) proposes the value at the
+   wanted rank of the current bracket, and one on either side of it;
+2. exact counts tell whether a proposal has the rank; if none has, the nearest ones on
+   either side become the new bracket.
+
+Each step is one scan with partial aggregation.  With the default accuracy a bracket
+shrinks about 2,500-fold at a time, and by one proposal at least, so the search always
+ends; a trillion rows need about three rounds.
 """
 
 from __future__ import annotations
@@ -25,100 +23,75 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 DEFAULT_ACCURACY = 10_000
-DEFAULT_FINISH_LIMIT = 50_000
+#: Searches that share a scan.  This bounds the sketches that a task holds, whatever the
+#: number of columns.
+SEARCHES_AT_ONCE = 60
 
 
 @dataclass
-class _Target:
+class _Search:
+    """The ``k``-th smallest value of a column.  ``below`` values are ``lo`` or less, and
+    ``upto`` are less than ``hi``; the value lies between the two."""
+
     column: str
     k: int
+    upto: int
+    below: int = 0
     lo: float | None = None
     hi: float | None = None
-    below: int = 0
-    inside: int = 0
-    widen: float = 1.0
     value: float | None = None
-    done: bool = False
-
-
-def _inside(t: _Target) -> Column:
-    x = F.col(f"`{t.column}`")
-    cond = x.isNotNull()
-    if t.lo is not None:
-        cond = cond & (x >= F.lit(t.lo))
-    if t.hi is not None:
-        cond = cond & (x <= F.lit(t.hi))
-    return cond
-
-
-def order_statistics(
-    df: DataFrame,
-    ranks: dict[str, list[int]],
-    counts: dict[str, int],
-    accuracy: int = DEFAULT_ACCURACY,
-    finish_limit: int = DEFAULT_FINISH_LIMIT,
-    max_rounds: int = 32,
-) -> dict[tuple[str, int], float]:
+
+    def bracket(self) -> Column:
+        x = F.col(f"`{self.column}`")
+        if self.lo is not None:
+            x = F.when(F.col(f"`{self.column}`") > self.lo, x)
+        return x if self.hi is None else F.when(F.col(f"`{self.column}`") < self.hi, x)
+
+    def probabilities(self, accuracy: int) -> list[float]:
+        at = (self.k - self.below - 0.5) / (self.upto - self.below)
+        return [min(max(at + step / accuracy, 0.0), 1.0) for step in (-2, 0, 2)]
+
+    def learn(self, value: float, less: int, equal: int) -> None:
+        """Takes in that ``less`` values are smaller than ``value`` and ``equal`` equal it."""
+        if less < self.k <= less + equal:
+            self.value = value
+        elif self.k <= less:
+            if less < self.upto:
+                self.hi, self.upto = value, less
+        elif less + equal > self.below:
+            self.lo, self.below = value, less + equal
+
+
+def _narrow(df: DataFrame, searches: list[_Search], accuracy: int) -> None:
+    """One round for some searches: proposals from sketches, then their exact counts."""
+    sketches = [F.percentile_approx(s.bracket(), s.probabilities(accuracy), accuracy).alias(str(i)) for i, s in enumerate(searches)]
+    proposed = sorted({(s.column, value) for s, values in zip(searches, df.agg(*sketches).first(), strict=True) for value in values})
+    counts = []
+    for i, (column, value) in enumerate(proposed):
+        x = F.col(f"`{column}`")
+        counts += [F.count_if(x < value).alias(f"less{i}"), F.count_if(x == value).alias(f"equal{i}")]
+    found = df.agg(*counts).first()
+    for i, (column, value) in enumerate(proposed):
+        for search in searches:
+            if search.column == column and search.value is None:
+                search.learn(value, found[2 * i], found[2 * i + 1])
+
+
+def order_statistics(df: DataFrame, ranks: dict[str, list[int]], counts: dict[str, int],
+                     accuracy: int = DEFAULT_ACCURACY) -> dict[tuple[str, int], float]:
     """The k-th smallest (1-based) non-NULL value of each column, for each k asked.
 
     ``df`` holds double columns with missing values as NULL; ``counts`` gives each
     column's non-NULL count (from an earlier aggregate).
     """
-    targets = {}
     for column, ks in ranks.items():
-        n = counts[column]
-        for k in set(ks):
-            if not 1 <= k <= n:
-                raise ValueError(f"rank {k} outside 1..{n} for {column}")
-            targets[(column, k)] = _Target(column, k, inside=n)
-    for _ in range(max_rounds):
-        pending = [t for t in targets.values() if not t.done]
-        if not pending:
-            break
-        finish = [t for t in pending if t.inside <= finish_limit]
-        refine = [t for t in pending if t.inside > finish_limit]
-        exprs = []
-        for i, t in enumerate(finish):
-            values = F.collect_list(F.when(_inside(t), F.col(f"`{t.column}`")))
-            exprs.append(F.element_at(F.sort_array(values), t.k - t.below).alias(f"f{i}"))
-        for i, t in enumerate(refine):
-            p = (t.k - t.below) / t.inside
-            margin = 2.0 * t.widen / accuracy
-            probs = F.array(F.lit(max(0.0, p - margin)), F.lit(min(1.0, p + margin)))
-            sketch = F.percentile_approx(F.when(_inside(t), F.col(f"`{t.column}`")), probs, accuracy)
-            exprs.append(sketch.alias(f"r{i}"))
-        row = df.agg(*exprs).first()
-        for i, t in enumerate(finish):
-            t.value, t.done = row[f"f{i}"], True
-        if not refine:
-            continue
-        proposals = [(t, row[f"r{i}"][0], row[f"r{i}"][1]) for i, t in enumerate(refine)]
-        checks = []
-        for i, (t, a, b) in enumerate(proposals):
-            x = F.col(f"`{t.column}`")
-            checks += [
-                F.count_if(x < F.lit(a)).alias(f"lt_a{i}"),
-                F.count_if(x <= F.lit(a)).alias(f"le_a{i}"),
-                F.count_if(x < F.lit(b)).alias(f"lt_b{i}"),
-                F.count_if(x <= F.lit(b)).alias(f"le_b{i}"),
-            ]
-        counted = df.agg(*checks).first()
-        for i, (t, a, b) in enumerate(proposals):
-            lt_a, le_a = counted[f"lt_a{i}"], counted[f"le_a{i}"]
-            lt_b, le_b = counted[f"lt_b{i}"], counted[f"le_b{i}"]
-            if lt_a < t.k <= le_a:
-                t.value, t.done = a, True
-            elif lt_b < t.k <= le_b:
-                t.value, t.done = b, True
-            elif le_a < t.k <= lt_b:
-                # strictly between a and b: the new bracket is (a, b)
-                t.lo, t.hi, t.below, t.inside = a, b, lt_a, le_b - lt_a
-            else:
-                t.widen *= 4.0
-    missing = [key for key, t in targets.items() if not t.done]
-    if missing:
-        raise RuntimeError(f"order statistics did not converge for {missing}")
-    return {key: t.value for key, t in targets.items()}
+        if not all(1 <= k <= counts[column] for k in ks):
+            raise ValueError(f"ranks {ks} of {column} must lie in 1..{counts[column]}")
+    searches = [_Search(column, k, counts[column]) for column, ks in ranks.items() for k in sorted(set(ks))]
+    while pending := [s for s in searches if s.value is None]:
+        for at in range(0, len(pending), SEARCHES_AT_ONCE):
+            _narrow(df, pending[at:at + SEARCHES_AT_ONCE], accuracy)
+    return {(s.column, s.k): s.value for s in searches}
 
 
 def interpolated_quantile_ranks(n: int, p: float) -> tuple[int, int, float]:

@@ -16,7 +16,7 @@ def test_order_statistics_refine_path(spark):
     df = spark.createDataFrame([(v,) for v in values], "x double").repartition(5)
     present = sorted(v for v in values if v is not None)
     ks = [1, 2, 777, 10000, 15001, len(present)]
-    got = order_statistics(df, {"x": ks}, {"x": len(present)}, accuracy=100, finish_limit=50)
+    got = order_statistics(df, {"x": ks}, {"x": len(present)}, accuracy=100)
     assert [got[("x", k)] for k in ks] == [present[k - 1] for k in ks]
 
 
@@ -24,7 +24,7 @@ def test_interpolated_matches_numpy(spark):
     rng = random.Random(3)
     values = [rng.uniform(-5, 5) for _ in range(3001)]
     df = spark.createDataFrame([(v,) for v in values], "x double")
-    got = interpolated_quantiles(df, {"x": len(values)}, accuracy=50, finish_limit=20)["x"]
+    got = interpolated_quantiles(df, {"x": len(values)}, accuracy=50)["x"]
     assert np.allclose(got, np.percentile(values, [25, 50, 75]), rtol=0, atol=1e-12)
 
 
