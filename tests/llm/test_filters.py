@@ -37,6 +37,15 @@ def test_near_duplicates_match_all_pairs(documents, texts, width):
     assert {i: r.n_shingles for i, r in found.items()} == {i: len(brute.shingle_set(t, width)) for i, t in texts.items()}
 
 
+def test_parity_bits_never_differ_more_than_the_sets():
+    random = np.random.default_rng(3)
+    for size, own in ((1, 1), (20, 2), (150, 15), (400, 300)):
+        shared = random.integers(0, 2**64, size, dtype=np.uint64)
+        sets = [np.concatenate([shared, random.integers(0, 2**64, own, dtype=np.uint64)]) for _ in range(2)]
+        first, second = near_duplicates.signatures(sets)[1][:, near_duplicates.SKETCH_BITS // 64:].view(np.uint64)
+        assert 0 < np.bitwise_count(first ^ second).sum() <= 2 * own
+
+
 def test_near_duplicates_of_stored_documents(spark, sf001):
     table = spark.read.parquet(f"{sf001}/documents.parquet")
     found = rows_by_id(near_duplicates.near_duplicates(table, 4))
