@@ -8,6 +8,11 @@ the number of pairs grows with the members and not with their square.  Pairs who
 signatures are far apart go; all others are compared on their whole shingle sets.  Once
 groups are known, documents of different groups that still share buckets are compared
 again, with other neighbours in every bucket.
+
+Neighbours alone miss links in crowded buckets.  So wherever such a bucket still holds
+several groups, its documents are looked up by their rarest shingles: of two similar
+sets, each has a shared shingle among its first few in any common order.  That finds
+every remaining link between groups without pairing all members.
 """
 
 from __future__ import annotations
@@ -137,6 +142,63 @@ def _candidates(sets: DataFrame, again: bool = False) -> DataFrame:
             .select(F.least("doc_id", "other.doc_id").alias("u"), F.greatest("doc_id", "other.doc_id").alias("v")).distinct())
 
 
+def _crowded(sets: DataFrame) -> DataFrame:
+    """(doc_id, known, astray): members of buckets with several groups and more members
+    than the second comparison pairs in full; ``astray`` if outside the largest group of
+    one.  Each missing link has such a document at one end at least."""
+    members = sets.select("doc_id", "known", F.explode("bands").alias("key"))
+    buckets = staged(members.groupBy("key", "known").agg(F.count("*").alias("n"))
+                     .groupBy("key").agg(F.sum("n").alias("members"), F.count("*").alias("groups"), F.max_by("known", "n").alias("main"))
+                     .where((F.col("groups") > 1) & (F.col("members") > NEIGHBOURS_AGAIN + 1)).select("key", "main"), "crowded-buckets")
+    return members.join(broadcast_if_small(buckets), "key").groupBy("doc_id", "known").agg(F.max(F.col("known") != F.col("main")).alias("astray"))
+
+
+def _shingle_lists(width: int):
+    def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            for at in range(0, len(batch), 256):
+                part = batch.slice(at, 256)
+                sets = _shingle_sets(part["text"], width)
+                keys = [int.from_bytes(blake2b(s.tobytes(), digest_size=8).digest(), "little", signed=True) for s in sets]
+                yield pa.RecordBatch.from_arrays([
+                    part["doc_id"], part["known"], part["astray"], pa.array(keys, pa.int64()), pa.array([len(s) for s in sets], pa.int64()),
+                    pa.array([s.view(np.int64) for s in sets], pa.list_(pa.int64())),
+                ], ["doc_id", "known", "astray", "set_key", "size", "shingles"])
+    return run
+
+
+def _remaining(texts: DataFrame, sets: DataFrame, width: int, percent: int) -> DataFrame:
+    """Pairs u < v of different groups in crowded buckets of ``sets``, with all that are
+    similar enough among them.
+
+    Shingles are put in one order: first those that only one group has, which can't be
+    shared, then the others from rare to common.  If the first shared one comes late in
+    either set, too few are left to be shared."""
+    crowded = staged(_crowded(sets), "crowded-documents")
+    lists = staged(texts.join(broadcast_if_small(crowded), "doc_id")
+                   .mapInArrow(_shingle_lists(width), "doc_id long, known long, astray boolean, set_key long, size long, shingles array<long>"), "shingle-lists")
+    shared = (lists.select("known", F.explode("shingles").alias("shingle")).groupBy("shingle")
+              .agg(F.count("*").alias("n"), F.min("known").alias("low"), F.max("known").alias("high")).where("low <> high").select("shingle", "n"))
+    ordered = (lists.select("set_key", F.explode("shingles").alias("shingle")).join(shared, "shingle")
+               .groupBy("set_key").agg(F.sort_array(F.collect_set(F.struct("n", "shingle"))).alias("ordered")))
+    own = F.col("size") - F.size("ordered")
+    reach = F.floor((100 - percent) * F.col("size") / 100) + 1 - own
+    first = staged(lists.drop("shingles").distinct().join(ordered, "set_key").where(reach > 0)
+                   .select("doc_id", "known", "astray", "size", own.alias("own"), F.posexplode(F.slice("ordered", F.lit(1), reach.cast("int"))).alias("at", "entry"))
+                   .select("entry.shingle", "doc_id", "known", "astray", "size", (F.col("size") - F.col("own") - F.col("at")).alias("left")), "first-shingles")
+    # The smaller of two sets needs a larger part of its shingles shared.
+    small = first.where((100 + percent) * F.col("left") >= 2 * percent * F.col("size"))
+
+    def meeting(a: DataFrame, b: DataFrame) -> DataFrame:
+        a, b = (side.toDF("shingle", *(f"{name}_{end}" for name in side.columns[1:])) for side, end in ((a, "a"), (b, "b")))
+        enough = percent * (F.col("size_a") + F.col("size_b"))
+        return (a.join(b, "shingle").where("known_a <> known_b AND size_a <= size_b")
+                .where((100 + percent) * F.least("left_a", "left_b") >= enough)
+                .select(F.least("doc_id_a", "doc_id_b").alias("u"), F.greatest("doc_id_a", "doc_id_b").alias("v")))
+
+    return meeting(small.where("astray"), first).union(meeting(small.where("NOT astray"), first.where("astray"))).distinct()
+
+
 def _differing(first_bit: int, bits: int) -> Column:
     """How many of ``bits`` bits differ between sketch_u and sketch_v."""
     words = range(first_bit // 64, (first_bit + bits) // 64)
@@ -175,10 +237,11 @@ def near_duplicates(documents: DataFrame, width: int = 5, percent: int = 80) ->
     sketches = staged(heads.select("doc_id", F.col("n_shingles").alias("size"), "sketch"), "sketches")
     links = _links(texts, _candidates(heads.withColumn("known", F.col("doc_id"))), sketches, width, percent)
     groups = connected_components(links)
-    grouped = (heads.select("doc_id", "bands").join(groups.withColumnRenamed("id", "doc_id"), "doc_id", "left")
-               .select("doc_id", "bands", F.coalesce("component", "doc_id").alias("known")))
-    more = _links(texts, _candidates(grouped, again=True), sketches, width, percent)
-    groups = connected_components(groups.select(F.col("id").alias("u"), F.col("component").alias("v")).union(more))
+    for search in (lambda grouped: _candidates(grouped, again=True), lambda grouped: _remaining(texts, grouped, width, percent)):
+        grouped = (heads.select("doc_id", "bands").join(groups.withColumnRenamed("id", "doc_id"), "doc_id", "left")
+                   .select("doc_id", "bands", F.coalesce("component", "doc_id").alias("known")))
+        more = _links(texts, search(grouped), sketches, width, percent)
+        groups = connected_components(groups.select(F.col("id").alias("u"), F.col("component").alias("v")).union(more))
     heads_to_groups = (classes.join(groups.withColumnRenamed("id", "head"), "head", "left")
                        .select("set_id", F.coalesce("component", "head").alias("component")))
     return (sets.join(heads_to_groups, "set_id", "left")

@@ -37,6 +37,17 @@ def test_near_duplicates_match_all_pairs(documents, texts, width):
     assert {i: r.n_shingles for i, r in found.items()} == {i: len(brute.shingle_set(t, width)) for i, t in texts.items()}
 
 
+def test_near_duplicates_of_one_template(spark):
+    # Made-up form letters: most differ too much from each other, and only a few plain ones link them.
+    rng = np.random.default_rng(11)
+    letters = {}
+    for n, i in enumerate(rng.choice(2**62, 400, replace=False).tolist()):
+        changed = set(rng.choice(200, 1 if n % 60 == 0 else 3 + n % 2, replace=False).tolist())
+        letters[i] = " ".join(f"own{i}x{k}" if k in changed else f"t{k}" for k in range(200))
+    found = rows_by_id(near_duplicates.near_duplicates(spark.createDataFrame(list(letters.items()), "doc_id long, text string"), 5))
+    assert {i: r.component_id for i, r in found.items()} == brute.near_groups(letters, 5, 80)
+
+
 def test_parity_bits_never_differ_more_than_the_sets():
     random = np.random.default_rng(3)
     for size, own in ((1, 1), (20, 2), (150, 15), (400, 300)):
