@@ -48,7 +48,7 @@ SKETCH_BITS, SKETCHED = 128, 200
 #: most as there are such shingles.  That tells small sets apart without losing a pair.
 PARITY_BITS = 256
 
-#: Buckets order documents by their id XOR this number, which also gives the id back.
+#: At first buckets order documents by their id XOR this number, which also gives the id back.
 ORDER = 0x2545F4914F6CDD1D
 
 _EMPTY = np.uint64(2**64 - 1)
@@ -128,7 +128,7 @@ def _candidates(sets: DataFrame, again: bool = False) -> DataFrame:
     """Distinct pairs u < v of different groups out of all buckets of ``sets`` (doc_id,
     bands, known).  The second time each bucket has an order of its own and no centre."""
     members = (sets.select("doc_id", "known", F.explode("bands").alias("key"))
-               .withColumn("place", F.col("doc_id").bitwiseXOR(F.col("key") if again else F.lit(ORDER))))
+               .withColumn("place", F.xxhash64("doc_id", "key") if again else F.col("doc_id").bitwiseXOR(F.lit(ORDER))))
     buckets = members.groupBy("key").agg(F.count("*").alias("n"), F.min("place").alias("first")).where("n > 1")
     runs = F.pmod(F.xxhash64("doc_id"), F.floor(F.col("n") / RUN) + 1)
     order = Window.partitionBy("key", "run").orderBy("place")

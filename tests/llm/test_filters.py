@@ -48,6 +48,17 @@ def test_near_duplicates_of_one_template(spark):
     assert {i: r.component_id for i, r in found.items()} == brute.near_groups(letters, 5, 80)
 
 
+def _sharing_buckets(spark, documents: int, buckets: int):
+    random = np.random.default_rng(2)
+    keys = random.integers(-2**63, 2**63, buckets).tolist()
+    return spark.createDataFrame([(i, i, keys) for i in random.choice(2**62, documents, replace=False).tolist()], "doc_id long, known long, bands array<long>")
+
+
+def test_second_comparison_meets_others_in_every_bucket(spark):
+    pairs = near_duplicates._candidates(_sharing_buckets(spark, 512, 10), again=True).count()
+    assert pairs > 0.8 * 512 * 10 * near_duplicates.NEIGHBOURS_AGAIN
+
+
 def test_parity_bits_never_differ_more_than_the_sets():
     random = np.random.default_rng(3)
     for size, own in ((1, 1), (20, 2), (150, 15), (400, 300)):
