@@ -37,7 +37,7 @@ BINS = BANDS * ROWS
 #: Neighbours in a bucket that a member is compared with besides the centre, and those
 #: looked at for other groups the second time, when few documents are left to place.
 NEIGHBOURS, NEIGHBOURS_AGAIN = 2, 5
-#: Members of a bucket that are ordered together.
+#: Members of a bucket that are ordered together; each bucket parts them differently.
 RUN = 10_000
 
 #: Bits of a document's sketch, one of each of the first bins.  Sets smaller than
@@ -130,7 +130,7 @@ def _candidates(sets: DataFrame, again: bool = False) -> DataFrame:
     members = (sets.select("doc_id", "known", F.explode("bands").alias("key"))
                .withColumn("place", F.xxhash64("doc_id", "key") if again else F.col("doc_id").bitwiseXOR(F.lit(ORDER))))
     buckets = members.groupBy("key").agg(F.count("*").alias("n"), F.min("place").alias("first")).where("n > 1")
-    runs = F.pmod(F.xxhash64("doc_id"), F.floor(F.col("n") / RUN) + 1)
+    runs = F.pmod(F.xxhash64("key", "doc_id"), F.floor(F.col("n") / RUN) + 1)
     order = Window.partitionBy("key", "run").orderBy("place")
     centre = F.col("first").bitwiseXOR(F.lit(ORDER))
     others = [F.lag(F.struct("doc_id", "known"), k).over(order) for k in range(1, (NEIGHBOURS_AGAIN if again else NEIGHBOURS) + 1)]

@@ -59,6 +59,12 @@ def test_second_comparison_meets_others_in_every_bucket(spark):
     assert pairs > 0.8 * 512 * 10 * near_duplicates.NEIGHBOURS_AGAIN
 
 
+def test_large_buckets_part_different_documents(spark, monkeypatch):
+    monkeypatch.setattr(near_duplicates, "RUN", 20)
+    pairs = near_duplicates._candidates(_sharing_buckets(spark, 60, 32), again=True).count()
+    assert pairs > 0.9 * 60 * 59 / 2
+
+
 def test_parity_bits_never_differ_more_than_the_sets():
     random = np.random.default_rng(3)
     for size, own in ((1, 1), (20, 2), (150, 15), (400, 300)):
