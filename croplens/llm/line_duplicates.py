@@ -2,7 +2,7 @@
 
 Every three consecutive lines are one window.  A window that occurs more than once in the
 corpus stays where it comes first, by document and line; the lines under its later
-occurrences are removed.
+occurrences are removed.  A long text of one or two lines is one window as a whole.
 """
 
 from __future__ import annotations
@@ -11,17 +11,21 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 WINDOW = 3
+#: A text of fewer lines than a window is one itself if it has more words than this.
+SHORT_WORDS = 50
 
 
 def _windows(documents: DataFrame) -> DataFrame:
-    """(doc_id, at, key_a, key_b): all windows that hold more than white space."""
-    lines = (documents.select("doc_id", F.split("text", "\n").alias("lines"))
-             .select("doc_id", "lines", F.posexplode("lines").alias("at", "line"))
-             .where(F.col("at") <= F.size("lines") - WINDOW))
+    """(doc_id, at, length, key_a, key_b): all windows that hold more than white space."""
+    whole = (F.size("lines") < WINDOW) & (F.regexp_count("text", F.lit(r"\S+")) > SHORT_WORDS)
+    lines = (documents.select("doc_id", "text", F.split("text", "\n").alias("lines"))
+             .select("doc_id", "lines", F.when(whole, F.size("lines")).otherwise(WINDOW).alias("length"))
+             .select("doc_id", "lines", "length", F.posexplode("lines").alias("at", "line"))
+             .where(F.col("at") <= F.size("lines") - F.col("length")))
     window = [F.get("lines", F.col("at") + k) for k in range(WINDOW)]
     # Two hashes with different seeds: 128 bits tell any number of windows apart.
-    return (lines.where(F.concat(*window).rlike(r"\S"))
-            .select("doc_id", "at", F.xxhash64(*window).alias("key_a"), F.xxhash64(F.lit(1), *window).alias("key_b")))
+    return (lines.where(F.concat_ws("", *window).rlike(r"\S"))
+            .select("doc_id", "at", "length", F.xxhash64(*window).alias("key_a"), F.xxhash64(F.lit(1), *window).alias("key_b")))
 
 
 def without_repeated_lines(documents: DataFrame) -> DataFrame:
@@ -29,8 +33,8 @@ def without_repeated_lines(documents: DataFrame) -> DataFrame:
 
     Returns doc_id, n_lines, n_removed and the remaining text.  Lines end in a line feed.
     Where a passage overlaps its own first occurrence, only what lies beyond that goes.
-    Texts of fewer than three lines have no window and stay as they are, as do empty ones;
-    NULL stays NULL with 0 lines.  doc_id should be unique: rows that repeat one count as
+    A text of one or two lines and over 50 words goes if an earlier text has the same lines
+    and no others; shorter ones have no window and stay as they are, as do empty ones.  NULL stays NULL with 0 lines.  doc_id should be unique: rows that repeat one count as
     the same place and lose the same lines."""
     documents = documents.select("doc_id", "text")
     windows = _windows(documents)
@@ -38,7 +42,7 @@ def without_repeated_lines(documents: DataFrame) -> DataFrame:
     overlap = F.when(F.col("doc_id") == F.col("first.doc_id"), F.col("first.at") + WINDOW).otherwise(0)
     covered = (windows.join(first, ["key_a", "key_b"])
                .where(F.struct("doc_id", "at") != F.col("first"))
-               .select("doc_id", F.explode(F.sequence("at", F.col("at") + WINDOW - 1)).alias("line"), overlap.alias("beyond"))
+               .select("doc_id", F.explode(F.sequence("at", F.col("at") + F.col("length") - 1)).alias("line"), overlap.alias("beyond"))
                .where("line >= beyond")
                .groupBy("doc_id").agg(F.sort_array(F.collect_set("line")).alias("removed")))
     lines = F.split("text", "\n")

@@ -159,6 +159,14 @@ def test_repeated_lines(spark):
     assert {i: r.n_removed for i, r in found.items() if r.n_removed} == {2: 4, 3: 4, 4: 4, 9: 2}
 
 
+def test_long_texts_of_one_or_two_lines_are_repeats(spark):
+    long = " ".join(f"w{k}" for k in range(51))
+    cases = {1: long, 2: long, 3: f"{long}\nend", 4: f"{long}\nend", 5: "w " * 50, 6: "w " * 50, 7: f"{long}\nother"}
+    found = rows_by_id(line_duplicates.without_repeated_lines(spark.createDataFrame(list(cases.items()), "doc_id long, text string")))
+    assert {i: r.text for i, r in found.items()} == cases | {2: "", 4: ""}
+    assert {i: r.n_removed for i, r in found.items() if r.n_removed} == {2: 1, 4: 2}
+
+
 def test_empty_tables(documents, spark):
     none = documents.limit(0)
     assert not near_duplicates.near_duplicates(none).collect()
