@@ -30,8 +30,8 @@ _BETWEEN_TERMS = r"[\x00-\x2F\x3A-\x40\x5B-\x60\x7B-\x7F]+"
 
 #: Share of a value's information that a term may disclose.
 DISCLOSURE = 0.95
-#: Different surroundings of a value in which a term must stand to count as evidence.
-CONTEXTS = 3
+#: Documents in which a term must stand near a value to count as evidence.
+EVIDENCE = 3
 #: Characters of surroundings on either side.
 REACH = 80
 #: Leading characters that a generalised term keeps.
@@ -122,8 +122,8 @@ def disclosing_terms(documents: DataFrame, mentions: DataFrame) -> DataFrame:
     -log p(value).  ``general`` is the term's stem if all terms with it together stay below
     the threshold, else NULL: the term has to go."""
     near = (mentions.select("doc_id", "value", "near", F.explode(_terms(F.col("near"))).alias("term")).where("term <> ''"))
-    pairs = staged(near.groupBy("value", "term").agg(F.countDistinct("doc_id").alias("together"), F.countDistinct("near").alias("contexts"))
-                   .where(F.col("contexts") >= CONTEXTS).withColumn("stem", F.substring("term", 1, STEM)), "terms-near-values")
+    pairs = staged(near.groupBy("value", "term").agg(F.countDistinct("doc_id").alias("together"))
+                   .where(F.col("together") >= EVIDENCE).withColumn("stem", F.substring("term", 1, STEM)), "terms-near-values")
     stems = broadcast_if_small(pairs.select("stem").distinct())
     occurrences = documents.select(F.explode(_terms(F.col("text"))).alias("term")).withColumn("stem", F.substring("term", 1, STEM))
     frequency = staged(occurrences.join(stems, "stem").groupBy("stem", "term").agg(F.count("*").alias("n")), "term-documents")
