@@ -30,10 +30,8 @@ _BETWEEN_TERMS = r"[\x00-\x2F\x3A-\x40\x5B-\x60\x7B-\x7F]+"
 
 #: Share of a value's information that a term may disclose.
 DISCLOSURE = 0.95
-#: Documents in which a term must stand near a value to count as evidence.
+#: Different texts in which a term must stand together with a value to count as evidence.
 EVIDENCE = 3
-#: Characters of surroundings on either side.
-REACH = 80
 #: Leading characters that a generalised term keeps.
 STEM = 4
 
@@ -80,34 +78,31 @@ def _joined(spans: list[tuple[int, int, int]]) -> str:
     return ",".join(f"{(*KINDS, 'term')[kind]}:{start}:{end}" for start, kind, end in spans)
 
 
-def _surroundings(text: str, start: int, end: int, spans: list[tuple[int, int, int]]) -> str:
-    """Whole words near a value, without any personal data."""
-    left, right = max(0, start - REACH), min(len(text), end + REACH)
-    keep, at = [], left
-    for a, _, b in spans:
-        if b > left and a < right:
-            keep.append(text[at:max(a, at)])
-            at = max(at, b)
-    keep.append(text[at:right] if at < right else "")
-    near = " ".join(keep)
-    # The outermost words may be cut.
-    return near.partition(" ")[2].rpartition(" ")[0]
+@F.arrow_udf(StringType())
+def _without_personal_data(text: pa.Array) -> pa.Array:
+    out = []
+    for body in text.to_pylist():
+        keep, at = [], 0
+        for start, _, end in base_spans(body or ""):
+            keep.append(body[at:max(start, at)])
+            at = max(at, end)
+        out.append(" ".join([*keep, (body or "")[at:]]))
+    return pa.array(out, pa.string())
 
 
 def _scan(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
     for batch in batches:
         rows = []
-        for doc_id, text in zip(batch["doc_id"].to_pylist(), batch["text"], strict=True):
+        for doc_id, key, text in zip(batch["doc_id"].to_pylist(), batch["text_key"].to_pylist(), batch["text"], strict=True):
             text = text.as_py() or ""
             spans = base_spans(text)
             counts = [sum(kind == k for _, kind, _ in spans) for k in range(len(KINDS))]
-            near = [{"value": f"{KINDS[kind]}:{re.sub(r'[ ().-]', '', text[a:b]) if kind > 1 else text[a:b].lower()}",
-                     "near": _surroundings(text, a, b, spans)} for a, kind, b in spans]
-            rows.append((doc_id, *counts, _joined(spans), near))
+            values = {f"{KINDS[kind]}:{re.sub(r'[ ().-]', '', text[a:b]) if kind > 1 else text[a:b].lower()}" for a, kind, b in spans}
+            rows.append((doc_id, key, *counts, _joined(spans), sorted(values)))
         if rows:
             yield pa.RecordBatch.from_arrays(
-                [pa.array(x, t) for x, t in zip(zip(*rows, strict=True), [pa.int64()] * 5 + [pa.string(), pa.list_(pa.struct([("value", pa.string()), ("near", pa.string())]))], strict=True)],
-                ["doc_id", *(f"n_{k}" for k in KINDS), "base_spans", "values"])
+                [pa.array(x, t) for x, t in zip(zip(*rows, strict=True), [pa.int64()] * 6 + [pa.string(), pa.list_(pa.string())], strict=True)],
+                ["doc_id", "text_key", *(f"n_{k}" for k in KINDS), "base_spans", "values"])
 
 
 def _terms(text: Column) -> Column:
@@ -117,13 +112,19 @@ def _terms(text: Column) -> Column:
 def disclosing_terms(documents: DataFrame, mentions: DataFrame) -> DataFrame:
     """(term, general): terms that tell too much about a protected value.
 
-    ``mentions`` has doc_id, value and near, the words around the value.  With p the share
+    ``mentions`` has doc_id, value and text_key, the hash of the text with the value.  Terms
+    count wherever they stand in that text, outside personal data.  With p the share
     of documents, a term discloses log(p(term, value) / p(term) p(value)) of the value's
     -log p(value).  ``general`` is the term's stem if all terms with it together stay below
     the threshold, else NULL: the term has to go."""
-    near = (mentions.select("doc_id", "value", "near", F.explode(_terms(F.col("near"))).alias("term")).where("term <> ''"))
-    pairs = staged(near.groupBy("value", "term").agg(F.countDistinct("doc_id").alias("together"))
-                   .where(F.col("together") >= EVIDENCE).withColumn("stem", F.substring("term", 1, STEM)), "terms-near-values")
+    # Equal texts are read once and count as one piece of evidence.
+    evidence = mentions.groupBy("value", "text_key").agg(F.countDistinct("doc_id").alias("copies"), F.min("doc_id").alias("doc_id"))
+    often = evidence.groupBy("value").agg(F.count("*").alias("texts")).where(F.col("texts") >= EVIDENCE).select("value")
+    evidence = broadcast_if_small(staged(evidence.join(often, "value", "left_semi"), "texts-with-values"))
+    together = (documents.withColumn("text_key", F.xxhash64("text")).join(evidence, ["doc_id", "text_key"])
+                .select("value", "text_key", "copies", F.explode(_terms(_without_personal_data("text"))).alias("term")).where("term <> ''").distinct())
+    pairs = staged(together.groupBy("value", "term").agg(F.sum("copies").alias("together"), F.count("*").alias("texts"))
+                   .where(F.col("texts") >= EVIDENCE).withColumn("stem", F.substring("term", 1, STEM)), "terms-with-values")
     stems = broadcast_if_small(pairs.select("stem").distinct())
     occurrences = documents.select(F.explode(_terms(F.col("text"))).alias("term")).withColumn("stem", F.substring("term", 1, STEM))
     frequency = staged(occurrences.join(stems, "stem").groupBy("stem", "term").agg(F.count("*").alias("n")), "term-documents")
@@ -168,9 +169,10 @@ def find_private_data(documents: DataFrame) -> DataFrame:
     removed).  NULL texts count as empty.  doc_id should be unique; rows that repeat one
     share their terms."""
     texts = documents.select(F.col("doc_id").cast("long").alias("doc_id"), "text")
-    schema = ", ".join(["doc_id long", *(f"n_{k} long" for k in KINDS), "base_spans string", "values array<struct<value: string, near: string>>"])
-    found = staged(texts.mapInArrow(_scan, schema), "private-data")
-    mentions = found.select("doc_id", F.inline("values"))
+    schema = ", ".join(["doc_id long", "text_key long", *(f"n_{k} long" for k in KINDS), "base_spans string", "values array<string>"])
+    keyed = texts.select("doc_id", "text", F.xxhash64("text").alias("text_key"))
+    found = staged(keyed.mapInArrow(_scan, schema), "private-data")
+    mentions = found.select("doc_id", "text_key", F.explode("values").alias("value"))
     terms = broadcast_if_small(staged(disclosing_terms(texts, mentions), "disclosing-terms"))
     named = (texts.select("doc_id", F.explode(_terms(F.col("text"))).alias("term")).join(terms, "term")
              .groupBy(F.col("doc_id").alias("named_id")).agg(

@@ -133,15 +133,18 @@ def test_terms_that_give_a_person_away_are_found(spark):
     assert private_data.redact("the lightkeeper sleeps", "term:4:15") == "the [term] sleeps"
 
 
-def test_terms_in_equal_footers_are_found(spark):
-    # Made up: one footer around letters of different lengths.
+def test_terms_in_equal_footers_and_far_from_the_value_are_found(spark):
+    # Made up: one letter head and one footer around letters of different lengths, and whole copies of a single letter.
     filler = lambda i: " ".join(f"word{i * k % 97}" for k in range(1, 60))
     footer = "kind regards from all of us at the old observatory on the hill above the harbour town, Quillfeather, write to office@hill.example at any time"
-    letters = [(i, f"{filler(i)} {footer}") for i in range(5)]
-    others = [(i, f"{filler(i)} kind regards from all of us at the old observatory on the hill above the harbour town, write to us at any time") for i in range(5, 400)]
-    found = rows_by_id(private_data.find_private_data(spark.createDataFrame([*letters, *others], "doc_id long, text string")))
+    letters = [(i, f"Marrowby {filler(i)} {footer}") for i in range(5)]
+    copies = [(i, f"Thistlewick {filler(9)} copy@once.example") for i in range(5, 10)]
+    others = [(i, f"{filler(i)} kind regards from all of us at the old observatory on the hill above the harbour town, write to us at any time") for i in range(10, 400)]
+    found = rows_by_id(private_data.find_private_data(spark.createDataFrame([*letters, *copies, *others], "doc_id long, text string")))
     for i, text in letters:
-        assert "Quillfeather" in {text[int(a):int(b)] for kind, a, b in (span.split(":") for span in found[i].spans.split(",")) if kind == "term"}
+        terms = {text[int(a):int(b)] for kind, a, b in (span.split(":") for span in found[i].spans.split(",")) if kind == "term"}
+        assert terms == {"Marrowby", "Quillfeather"}
+    assert not any("term" in found[i].spans for i in range(5, 400))
 
 
 def test_toxicity_is_learned_and_scored(spark, sf001):
