@@ -10,7 +10,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from croplens.llm import (decontamination, exact_duplicates, line_duplicates, mixing, near_duplicates,
-                          private_data, sharding, toxicity, warc)
+                          private_data, sharding, token_alignment, toxicity, warc)
 from croplens.session import new_run_folder
 from croplens.sources.tables import read_table
 
@@ -75,3 +75,9 @@ def near_copies(spark: SparkSession, data_dir: str) -> DataFrame:
 def repeated_lines(spark: SparkSession, data_dir: str) -> DataFrame:
     """Every document without the passages that an earlier one has."""
     return line_duplicates.without_repeated_lines(read_table(spark, data_dir, "documents"))
+
+
+def aligned_tokens(spark: SparkSession, data_dir: str) -> DataFrame:
+    """How the tokens of two tokenizers overlap in each document."""
+    found = token_alignment.token_alignment(read_table(spark, data_dir, "documents"))
+    return found.withColumnRenamed("groups", "groups_sha256")
