@@ -32,10 +32,8 @@ from croplens.llm.staging import staged
 PIECE_WORK = 2048
 #: Characters of text whose pairs are counted together before they are shuffled.
 BLOCK_CHARS = 4_000_000
-#: Longer texts are encoded in stretches of about this many characters.
-STRETCH_CHARS = 500_000
-#: No token of either kind reaches over a place like this.
-_SAFE_CUT = re.compile(r"(?<=[A-Za-z]) (?=[A-Za-z])")
+#: Single blanks between other characters.  No token of either kind reaches over one.
+_BETWEEN_WORDS = re.compile(r"(?<=\S) (?=\S)")
 _SPLIT = r"""'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+|\s+(?!\S)|\s+"""
 
 
@@ -116,73 +114,72 @@ def align(a: np.ndarray, b: np.ndarray, work: int = PIECE_WORK) -> Alignment:
     return Alignment(before_a[~shared], before_b[~shared], before_a[shared], before_b[shared] + 1)
 
 
-def _stretches(text: str) -> Iterator[str]:
-    """The text after a blank, cut before blanks that no token reaches over."""
-    text, at = f" {text}", 0
-    while len(text) - at > STRETCH_CHARS and (cut := _SAFE_CUT.search(text, at + STRETCH_CHARS)):
-        yield text[at:cut.start()]
-        at = cut.start()
-    yield text[at:]
+def _tokens(words: list[str], known: Tokenizers) -> tuple[list, list, np.ndarray]:
+    """Token numbers of both kinds for each word after a blank, and whether both keep all its
+    bytes; tokens of words that lose some are left out."""
+    a = [known.byte_level.encode_ordinary(f" {w}") for w in words]
+    b = known.pieces.encode(words, num_threads=1)
+    kept = np.ones(len(words), bool)
+    for k, word in enumerate(words):
+        whole = f" {word}".encode()
+        if b"".join(map(known.bytes_a.__getitem__, a[k])) != whole or b"".join(map(known.bytes_b.__getitem__, b[k])) != whole:
+            a[k], b[k], kept[k] = [], [], False
+    return a, b, kept
 
 
-def _numbers(lists: list) -> np.ndarray:
-    return np.fromiter(chain.from_iterable(lists), np.int64, sum(map(len, lists)))
-
-
-def _encoded(text: str, known: Tokenizers) -> tuple[np.ndarray, np.ndarray]:
-    """Token numbers of both kinds; none if either doesn't keep every byte of the text."""
-    none = np.zeros(0, np.int64)
-    if not text:
-        return none, none
-    stretches = list(_stretches(text))
-    a = _numbers([known.byte_level.encode_ordinary(s) for s in stretches])
-    b = _numbers(known.pieces.encode([s[1:] for s in stretches], num_threads=1))
-    whole = f" {text}".encode()
-    same = all(b"".join(map(table.__getitem__, ids.tolist())) == whole for table, ids in ((known.bytes_a, a), (known.bytes_b, b)))
-    return (a, b) if same else (none, none)
-
-
-def _written_groups(a: np.ndarray, b: np.ndarray, found: Alignment) -> list[str]:
-    """Each token as text with the sign after it, in the order ``a1,a2|b1;a3|b2``."""
+def _written_groups(a: np.ndarray, b: np.ndarray, found: Alignment, known: Tokenizers) -> list[str]:
+    """Each token as text with the sign after it, in the order ``a1,a2|b1;a3|b2;``."""
+    signed = np.array([f"{n}{sign}" for sign in ",|;" for n in range(max(len(known.bytes_a), len(known.bytes_b)))], object)
     out = np.empty(len(a) + len(b), object)
-    for ids, stops, other, last in ((a, found.stop_a, np.append(0, found.stop_b[:-1]), "|"), (b, found.stop_b, found.stop_a, ";")):
-        signs = np.full(len(ids), ",", object)
-        signs[stops - 1] = last
+    for ids, stops, other, last in ((a, found.stop_a, np.append(0, found.stop_b[:-1]), 1), (b, found.stop_b, found.stop_a, 2)):
+        sign = np.zeros(len(ids), np.int64)
+        sign[stops - 1] = last
         group = np.repeat(np.arange(len(stops)), np.diff(stops, prepend=0))
-        out[np.arange(len(ids)) + other[group]] = ids.astype(str).astype(object) + signs
+        out[np.arange(len(ids)) + other[group]] = signed[ids + sign * (len(signed) // 3)]
     return out.tolist()
 
 
+def _gathered(values: np.ndarray, lengths: np.ndarray, wanted: np.ndarray) -> np.ndarray:
+    """The runs numbered ``wanted`` of ``values``, which is made of runs of given lengths."""
+    sizes = lengths[wanted]
+    return values[np.repeat((np.cumsum(lengths) - lengths)[wanted] - np.cumsum(sizes) + sizes, sizes) + np.arange(sizes.sum())]
+
+
 _BLOCK_COLUMNS = ("block long, doc_id long, n_a long, n_b long, n_groups long, n_links long, groups string, "
                   "places array<int>, times array<int>, pairs array<long>, in_documents array<long>")
 
 
 def _block(number: int, ids: list, texts: list[str], known: Tokenizers) -> pa.RecordBatch:
     """A row for each text, whose ``places`` point into the list of different pairs that the
-    block's last row holds."""
-    encoded = [_encoded(t, known) for t in texts]
-    a, b = (np.concatenate([e[side] for e in encoded]) for side in (0, 1))
-    n_a, n_b = (np.array([len(e[side]) for e in encoded]) for side in (0, 1))
-    del encoded
-    ends = [np.cumsum(np.array([len(t) for t in table])[tokens]) for table, tokens in ((known.bytes_a, a), (known.bytes_b, b))]
-    found = align(*ends)
-    to_a, to_b = np.cumsum(n_a), np.cumsum(n_b)
+    block's last row holds.  Words are encoded and aligned once, however often they occur."""
+    numbers: dict[str, int] = {}
+    said = [[numbers.setdefault(w, len(numbers)) for w in _BETWEEN_WORDS.split(t)] if t else [] for t in texts]
+    *tokens, kept = _tokens(list(numbers), known)
+    said = [words if kept[words].all() else [] for words in said]
+    n_a, n_b = (np.fromiter(map(len, side), np.int64, len(side)) for side in tokens)
+    a, b = (np.fromiter(chain.from_iterable(side), np.int64) for side in tokens)
+    found = align(*[np.cumsum(np.array([len(t) for t in table])[side]) for table, side in ((known.bytes_a, a), (known.bytes_b, b))])
+    to_a, to_tokens = np.cumsum(n_a), np.cumsum(n_a + n_b)
     n_groups = np.diff(np.searchsorted(found.stop_a, to_a, "right"), prepend=0)
     n_links = np.diff(np.searchsorted(found.link_a, to_a), prepend=0)
-    written = _written_groups(a, b, found)
-    digests = [sha256("".join(written[stop - n:stop])[:-1].encode()).hexdigest() if n else "" for stop, n in zip(to_a + to_b, n_a + n_b, strict=True)]
-    del written
+    signed = _written_groups(a, b, found, known)
+    written = ["".join(signed[start:stop]) for start, stop in zip(to_tokens - n_a - n_b, to_tokens, strict=True)]
+    del signed
     pairs, place = np.unique(a[found.link_a] * len(known.bytes_b) + b[found.link_b], return_inverse=True)
-    text = np.repeat(np.arange(len(texts)), n_links)
-    different, times = np.unique(text * max(len(pairs), 1) + place, return_counts=True)
+
+    text = np.repeat(np.arange(len(texts)), [len(words) for words in said])
+    word = np.fromiter(chain.from_iterable(said), np.int64, len(text))
+    digests = [sha256("".join(map(written.__getitem__, words))[:-1].encode()).hexdigest() if words else "" for words in said]
+    sums = [np.bincount(text, n[word], len(texts)).astype(np.int64) for n in (n_a, n_b, n_groups, n_links)]
+    key = np.repeat(text, n_links[word]) * max(len(pairs), 1) + _gathered(place, n_links, word)
+    different, times = np.unique(key, return_counts=True)
     text, place = np.divmod(different, max(len(pairs), 1))
     starts = np.append(np.searchsorted(text, np.arange(len(texts) + 1)), len(place)).astype(np.int32)
     lists = [pa.ListArray.from_arrays(pa.array(starts), pa.array(x.astype(np.int32))) for x in (place, times)]
     last = [pa.array([None] * len(texts) + [x.tolist()], pa.list_(pa.int64())) for x in (pairs, np.bincount(place, minlength=len(pairs)))]
-    numbers = [pa.array([*x.tolist(), None], pa.int64()) for x in (n_a, n_b, n_groups, n_links)]
     return pa.RecordBatch.from_arrays(
-        [pa.array([number] * (len(texts) + 1)), pa.array([*ids, None], pa.int64()), *numbers, pa.array([*digests, None], pa.string()), *lists, *last],
-        [c.split()[0] for c in _BLOCK_COLUMNS.split(", ")])
+        [pa.array([number] * (len(texts) + 1)), pa.array([*ids, None], pa.int64()), *[pa.array([*x.tolist(), None], pa.int64()) for x in sums],
+         pa.array([*digests, None], pa.string()), *lists, *last], [c.split()[0] for c in _BLOCK_COLUMNS.split(", ")])
 
 
 def _in_blocks(batches: Iterator[pa.RecordBatch], vocabulary: bytes, model: bytes) -> Iterator[pa.RecordBatch]:

@@ -83,11 +83,10 @@ def test_documents_against_plain_python(spark, documents, texts):
     assert not ta.token_alignment(rows.limit(0)).collect()
 
 
-def test_long_texts_are_cut_without_a_trace(monkeypatch):
+def test_words_have_the_tokens_of_the_whole_text():
     folder = os.environ["TOKENIZER_DIR"]
     known = ta.load_tokenizers(*[open(os.path.join(folder, f), "rb").read() for f in ("byte_bpe_50k.json", "piece_bpe_32k.model")])
-    text = "It's a long\ttext, with  blanks and 1 number. " * 50
-    whole = ta._encoded(text, known)
-    monkeypatch.setattr(ta, "STRETCH_CHARS", 20)
-    assert len(list(ta._stretches(text))) > 40
-    assert all(np.array_equal(x, y) for x, y in zip(whole, ta._encoded(text, known), strict=True))
+    text = "  It's a 'long'\ttext, with  blanks .\n\n And 12 345 ... (numbers) \n x\u00a0 y \u3000z 's " * 5
+    a, b, kept = ta._tokens(ta._BETWEEN_WORDS.split(text), known)
+    assert sum(a, []) == known.byte_level.encode_ordinary(f" {text}")
+    assert sum(b, []) == known.pieces.encode(text) and kept.all()
