@@ -9,7 +9,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from croplens.llm import (decontamination, exact_duplicates, line_duplicates, mixing, near_duplicates,
+from croplens.llm import (decontamination, exact_duplicates, language_model, line_duplicates, mixing, near_duplicates,
                           private_data, sharding, token_alignment, toxicity, warc)
 from croplens.session import new_run_folder
 from croplens.sources.tables import read_table
@@ -81,3 +81,10 @@ def aligned_tokens(spark: SparkSession, data_dir: str) -> DataFrame:
     """How the tokens of two tokenizers overlap in each document."""
     found = token_alignment.token_alignment(read_table(spark, data_dir, "documents"))
     return found.withColumnRenamed("groups", "groups_sha256")
+
+
+def text_probabilities(spark: SparkSession, data_dir: str) -> DataFrame:
+    """How likely each document is to a model that learned from four fifths of them."""
+    held_out = F.crc32(F.col("doc_id").cast("string").cast("binary")) % 5 == 1
+    scored = language_model.score_texts(read_table(spark, data_dir, "documents").select("doc_id", "text", (~held_out).alias("learn")))
+    return scored.select("doc_id", (~F.col("learn")).alias("held_out"), "n_tokens", "n_known", "train_tokens", "base_score", "score")
