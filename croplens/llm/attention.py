@@ -67,15 +67,17 @@ def first_weights(pairs: np.ndarray) -> Weights:
     return Weights(*[w.astype(np.float32) for w in (*rng.normal(0, 0.1, (2, SUBWORDS, WIDTH)), 0.1 * axes * size, group, to_come)])
 
 
-def windows(texts: np.ndarray, lengths: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+def windows(texts: np.ndarray, lengths: np.ndarray, first: int = 0, step: int = 1) -> tuple[np.ndarray, np.ndarray]:
     """Cuts subword numbers of texts that follow each other into windows.
 
     A row has 2 * SCORED + 1 places; its last SCORED are scored, each from those before it.
     A place before a text or after it is -1, but the first before a text is 0, the number that
-    also ends texts.  Also returns the text of each row."""
+    also ends texts.  Of all rows only each ``step``-th from ``first`` on is made.  Also
+    returns the text of each row."""
     count = -(-lengths // SCORED)
     text = np.repeat(np.arange(len(lengths)), count)
-    at = (np.arange(len(text)) - (np.cumsum(count) - count)[text]) * SCORED
+    at = ((np.arange(len(text)) - (np.cumsum(count) - count)[text]) * SCORED)[first::step]
+    text = text[first::step]
     place = at[:, None] + np.arange(-SCORED - 1, SCORED)
     inside = (place >= 0) & (place < lengths[text][:, None])
     found = texts[np.where(inside, place + (np.cumsum(lengths) - lengths)[text][:, None], 0)] if len(texts) else np.zeros(place.shape, np.int64)
