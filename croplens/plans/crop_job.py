@@ -21,7 +21,8 @@ from pyspark.sql import functions as F
 from croplens.operators import cleaning, reports
 from croplens.plans import learning_jobs
 from croplens.session import join_path, work_folder
-from croplens.sources.landing import landed_crop_records, landing_folder
+from croplens.sources.csv_lines import csv_files
+from croplens.sources.landing import LANDING_HEADER, csv_scan_any_encoding, landed_crop_records
 from croplens.sources.sinks import CSV_READ_OPTIONS, read_csv, stage_table, write_report_csv, write_rows_csv
 
 log = logging.getLogger(__name__)
@@ -92,15 +93,21 @@ def _report(df: DataFrame, path: str, preview: int = 0, label: str = "") -> int:
 
 def analyze_landing_folder(spark: SparkSession, input_path: str, output_root: str) -> CropRun:
     """The whole job from raw files to reports: reads the CSV files under ``input_path``,
-    in UTF-8 or Latin-1, and writes the eleven outputs under ``output_root``."""
-    return analyze_landing_files(landing_folder(spark, input_path), output_root)
+    in UTF-8 or Latin-1, large ones by several tasks, and writes the eleven outputs under
+    ``output_root``."""
+    with work_folder(spark, "crop-lines") as work_dir:
+        return _analyze_text(csv_files(spark, input_path, work_dir, LANDING_HEADER), output_root)
 
 
 def analyze_landing_files(landing: DataFrame, output_root: str) -> CropRun:
-    """The same for a table of landing files.  Fields that should be numbers but aren't are
-    read as missing, and their count is logged."""
+    """The same for a table of landing files."""
+    return _analyze_text(csv_scan_any_encoding(landing), output_root)
+
+
+def _analyze_text(text: DataFrame, output_root: str) -> CropRun:
+    """Fields that should be numbers but aren't are read as missing, and their count is logged."""
     fields = Observation("landing")
-    run = crop_analysis(landed_crop_records(landing, fields), output_root)
+    run = crop_analysis(landed_crop_records(text, fields), output_root)
     log.info("%s of %s lines' numbers are unreadable", fields.get["unreadable_numbers"], fields.get["rows"])
     return run
 

@@ -7,7 +7,9 @@ folder under the session's shared checkpoint folder.
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession
+import logging
+
+from pyspark.sql import DataFrame, Observation, SparkSession
 from pyspark.sql import functions as F
 
 from croplens.functions.crop import efficiency_tier as efficiency_tier_col
@@ -18,9 +20,11 @@ from croplens.plans import crop_job, curation_job, learning_jobs, scoring_job, s
 from croplens.session import join_path, new_run_folder
 from croplens.sources import landing
 from croplens.streaming import crop_stream
-from croplens.sources.sinks import read_csv, write_report_csv, write_rows_csv
+from croplens.sources.sinks import read_csv, stage_table, write_report_csv, write_rows_csv
 from croplens.sources.tables import crop_records, farm_survey, landing_files, table_path
 
+log = logging.getLogger(__name__)
+
 
 def _clean(spark: SparkSession, data_dir: str) -> DataFrame:
     return cleaning.clean_crops(crop_records(spark, data_dir))
@@ -287,7 +291,11 @@ def csv_scan_any_encoding(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def crop_csv_load(spark: SparkSession, data_dir: str) -> DataFrame:
-    return landing.crop_csv_load(landing_files(spark, data_dir))
+    seen = Observation("landing")
+    path = join_path(new_run_folder(spark, "crop_csv_load"), "records")
+    loaded = stage_table(landing.crop_csv_load(landing_files(spark, data_dir), seen), path)
+    log.info("%s unreadable numbers in %s lines", seen.get["unreadable_numbers"], seen.get["rows"])
+    return loaded
 
 
 # ------------------------------------------------------------ learning

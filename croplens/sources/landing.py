@@ -11,7 +11,8 @@ a Spark SQL expression evaluated next to the scan:
   no trimming, with a fixed all-text schema, so there is no inference pass.
 
 Files are independent, so the work spreads over as many tasks as there are files;
-a file's lines are produced by the task that reads it.
+a file's lines are produced by the task that reads it.  ``csv_lines`` reads files on disk
+instead, large ones by several tasks.
 """
 
 from __future__ import annotations
@@ -132,18 +133,17 @@ def crop_csv_load(landing: DataFrame, observation: Observation | str | None = No
     the rows as ``rows``) while the result is computed, without a second pass.  A stream
     takes a name instead and reports the counts in its progress.
     """
-    return _typed_lines(landing, observation).drop("line_no")
+    return _typed_lines(csv_scan_any_encoding(landing), observation).drop("line_no")
 
 
-def landed_crop_records(landing: DataFrame, observation: Observation | None = None) -> DataFrame:
-    """The rows of ``crop_csv_load`` as crop records: ``record_id`` joins file name and
+def landed_crop_records(text: DataFrame, observation: Observation | None = None) -> DataFrame:
+    """The rows of ``csv_scan_any_encoding`` as typed crop records: ``record_id`` joins file name and
     line number, so that a file read again gives its rows the same keys."""
     key = F.concat_ws(":", "file_name", F.col("line_no").cast("string"))
-    return _typed_lines(landing, observation).select(key.alias("record_id"), *CROP_FIELD_NAMES)
+    return _typed_lines(text, observation).select(key.alias("record_id"), *CROP_FIELD_NAMES)
 
 
-def _typed_lines(landing: DataFrame, observation: Observation | str | None) -> DataFrame:
-    text = csv_scan_any_encoding(landing)
+def _typed_lines(text: DataFrame, observation: Observation | str | None) -> DataFrame:
     typed = []
     unreadable = []
     for header, name, dtype in zip(LANDING_HEADER, CROP_FIELD_NAMES, CROP_FIELD_TYPES):

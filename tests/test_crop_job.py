@@ -37,18 +37,17 @@ def test_landing_folder_to_eleven_outputs(spark, sf0001, scratch_dir):
         assert output in ROW_LEVEL or len(_csv_files(folder)) == 1, output
     metrics = {r.metric: r.value for r in run.run_metrics.collect()}
     assert len(metrics) == 10 and metrics["mlp_accuracy"] >= 0.7
-    records = landing.landed_crop_records(landing.landing_folder(spark, source))
-    kept = records.where("""department IS NOT NULL AND crop IS NOT NULL AND year IS NOT NULL AND period IS NOT NULL
-                            AND sown >= 0 AND harvested >= 0 AND production >= 0 AND price >= 0""").count()
-    assert 0 < metrics["rows_processed"] <= kept
+    records = landing.landed_crop_records(landing.csv_scan_any_encoding(landing.landing_folder(spark, source)))
+    kept = records.where("sown IS NOT NULL AND harvested IS NOT NULL AND production >= 0 AND price >= 0").count()
+    assert metrics["rows_processed"] == kept > 0
     work = os.path.join(shared_root(spark).removeprefix("file:"), "croplens")
     assert not [name for name in os.listdir(work) if name.startswith("crop-analysis")]
 
 
 def test_landed_records_have_stable_keys(spark, sf0001):
     files = landing_files(spark, sf0001)
-    keys = [r.record_id for r in landing.landed_crop_records(files).select("record_id").collect()]
-    again = [r.record_id for r in landing.landed_crop_records(files.repartition(3)).select("record_id").collect()]
+    keys = [r.record_id for r in landing.landed_crop_records(landing.csv_scan_any_encoding(files)).select("record_id").collect()]
+    again = [r.record_id for r in landing.landed_crop_records(landing.csv_scan_any_encoding(files.repartition(3))).select("record_id").collect()]
     assert sorted(keys) == sorted(again) and len(set(keys)) == len(keys) == landing.crop_csv_load(files).count()
 
 
