@@ -11,7 +11,7 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from croplens.llm.staging import broadcast_if_small, staged
+from croplens.llm.staging import broadcast_if_small, has_few_rows, staged
 
 #: Words of a shingle; windows of fewer words have one shingle of all their words.
 SHINGLE = 3
@@ -51,12 +51,12 @@ def _window_shingles(windows: DataFrame) -> DataFrame:
 
 
 def _document_shingles(documents: DataFrame) -> DataFrame:
-    """A row for each word of each document and shingle length, with the shingle that
-    begins there; a document without words has rows without a place."""
+    """(doc_id, n_words, at, key): for each word of each document and shingle length,
+    the shingle that begins there.  Rows hold no words, so their size doesn't depend on the text's."""
     placed = (documents.select("doc_id", words_of(F.col("text")).alias("words"))
-              .select("doc_id", "words", F.size("words").alias("n_words"), F.posexplode_outer("words").alias("at", "word")))
+              .select("doc_id", "words", F.size("words").alias("n_words"), F.posexplode("words").alias("at", "word")))
     keys = F.array(*[_shingle_key(F.col("words"), F.col("at"), length) for length in range(1, SHINGLE + 1)])
-    return placed.select("doc_id", "words", "n_words", "at", F.posexplode(keys).alias("kind", "key"))
+    return placed.select("doc_id", "n_words", "at", F.explode(keys).alias("key"))
 
 
 def contaminated_words(documents: DataFrame, benchmark: DataFrame, width: int = 10) -> DataFrame:
@@ -75,18 +75,22 @@ def contaminated_words(documents: DataFrame, benchmark: DataFrame, width: int =
               .select("length", "first.key", "first.offset").distinct())
     prefixes = broadcast_if_small(staged(rarest, "rarest-shingles"))
     start = F.col("at") - F.col("offset")
-    fits = (start >= 0) & (start + F.col("length") <= F.col("n_words"))
-    # The first word's row stays in any case: it carries the number of words.
-    found = (_document_shingles(documents).join(prefixes, "key", "left")
-             .where("offset IS NOT NULL OR (kind = 0 AND coalesce(at, 0) = 0)")
-             .select("doc_id", "n_words", F.when(fits, start).alias("start"), "length",
-                     F.when(fits, F.array_join(F.slice("words", start + 1, F.col("length")), " ")).alias("window")))
-    spans = F.array_sort(F.collect_set(F.when(F.col("item_id").isNotNull(), F.struct("start", (F.col("start") + F.col("length")).alias("stop")))))
-    matched = found.join(windows.select("window", "item_id"), "window", "left")
+    found = staged(_document_shingles(documents).join(prefixes, "key").where((start >= 0) & (start + F.col("length") <= F.col("n_words")))
+                   .select("doc_id", start.alias("start"), "length").distinct(), "window-places")
+    # Words are looked up only where a window may be, and only in documents that have such a place.
+    places = found.groupBy("doc_id").agg(F.collect_list(F.struct("start", "length")).alias("places"))
+    texts = (documents.select("doc_id", "text").join(F.broadcast(places) if has_few_rows(found) else places, "doc_id")
+             .select("doc_id", words_of(F.col("text")).alias("words"), "places"))
+    there = F.transform("places", lambda p: F.struct(p.start.alias("start"), (p.start + p.length).alias("stop"),
+                                                     F.array_join(F.slice("words", p.start + 1, p.length), " ").alias("window")))
+    matched = texts.select("doc_id", F.inline(there)).join(windows.select("window", "item_id"), "window")
     merged = F.aggregate(
         "spans", F.struct(F.lit(0).alias("hit"), F.lit(0).alias("upto")),
         lambda a, s: F.struct((a.hit + F.greatest(F.lit(0), s.stop - F.greatest(s.start, a.upto))).alias("hit"),
                               F.greatest(a.upto, s.stop).alias("upto")))
-    return (matched.groupBy("doc_id").agg(F.max("n_words").cast("long").alias("n_words"), spans.alias("spans"),
+    hits = (matched.groupBy("doc_id").agg(F.array_sort(F.collect_set(F.struct("start", "stop"))).alias("spans"),
                                           F.sort_array(F.collect_set(F.col("item_id").cast("string"))).alias("items"))
-            .select("doc_id", "n_words", merged.hit.cast("long").alias("n_hit"), "items"))
+            .select("doc_id", merged.hit.cast("long").alias("n_hit"), "items"))
+    sizes = documents.groupBy("doc_id").agg(F.max(F.size(words_of(F.col("text")))).cast("long").alias("n_words"))
+    return (sizes.join(hits, "doc_id", "left")
+            .select("doc_id", "n_words", F.coalesce("n_hit", F.lit(0).cast("long")).alias("n_hit"), F.coalesce("items", F.array().cast("array<string>")).alias("items")))

@@ -21,9 +21,14 @@ def staged(df: DataFrame, label: str) -> DataFrame:
     return df.sparkSession.read.schema(df.schema).parquet(path)
 
 
-def broadcast_if_small(df: DataFrame, most_rows: int = BROADCAST_ROWS) -> DataFrame:
-    """``df`` marked for broadcast when it has at most ``most_rows`` narrow rows; a
-    larger one is left to a shuffled join.  ``df`` should be a staged table, so that
+def has_few_rows(df: DataFrame, most_rows: int | None = None) -> bool:
+    """Whether ``df`` may be sent to every executor.  It should be a staged table, so that
     counting it is cheap."""
-    small = df.limit(most_rows + 1).count() <= most_rows
-    return F.broadcast(df) if small else df
+    most_rows = BROADCAST_ROWS if most_rows is None else most_rows
+    return df.limit(most_rows + 1).count() <= most_rows
+
+
+def broadcast_if_small(df: DataFrame, most_rows: int | None = None) -> DataFrame:
+    """``df`` marked for broadcast when it has at most ``most_rows`` narrow rows; a
+    larger one is left to a shuffled join."""
+    return F.broadcast(df) if has_few_rows(df, most_rows) else df

@@ -9,7 +9,7 @@ import numpy as np
 import pyarrow as pa
 import pytest
 
-from croplens.llm import (decontamination, exact_duplicates, line_duplicates, near_duplicates, private_data, toxicity, words)
+from croplens.llm import (decontamination, exact_duplicates, line_duplicates, near_duplicates, private_data, staging, toxicity, words)
 from croplens.llm.components import connected_components
 from tests.llm import brute
 from tests.llm.conftest import PASSAGE
@@ -105,7 +105,9 @@ def test_grace_hashing_spills_and_keeps_groups_whole():
 
 @pytest.mark.parametrize("items", [
     [(3, PASSAGE), (20, f"again {PASSAGE} again"), (4, "two words"), (5, "É"), (6, None), (7, " , "), (8, "a a a a a a a a a a a"), (None, "w1é")], []])
-def test_benchmark_passages(spark, documents, texts, items):
+@pytest.mark.parametrize("broadcast_rows", [500_000, -1])
+def test_benchmark_passages(spark, documents, texts, items, broadcast_rows, monkeypatch):
+    monkeypatch.setattr(staging, "BROADCAST_ROWS", broadcast_rows)
     benchmark = spark.createDataFrame(items, "item_id long, text string")
     found = rows_by_id(decontamination.contaminated_words(documents, benchmark))
     expected = brute.contamination(texts, [x for x in items if x[0]], 10)
