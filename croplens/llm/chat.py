@@ -13,7 +13,7 @@ from dataclasses import dataclass, field
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-START, INVALID = "", "invalid"
+START = ""
 
 
 @dataclass(frozen=True)
@@ -65,21 +65,25 @@ def format_conversations(turns: DataFrame, template: ChatTemplate = ChatTemplate
     def piece(text: Column | str, loss: Column | bool = False) -> Column:
         return F.struct((F.lit(text) if isinstance(text, str) else text).alias("text"), (F.lit(loss) if isinstance(loss, bool) else loss).alias("loss"))
 
-    segments = F.flatten(F.transform("turns", lambda t: F.array(
-        piece(template.opening), piece(escape(t.role, template)), piece(template.after_role),
-        piece(escape(t.text, template), t.role.isin(*template.learned_roles)), piece(template.closing))))
     allowed = F.array(*[F.lit(f"{state}\n{role}") for state, roles in template.transitions.items() for role in roles])
-    # The machine stops at the first turn that isn't allowed.
-    machine = F.aggregate(
-        "turns", F.struct(F.lit(START).alias("state"), F.lit(0).alias("accepted")),
-        lambda a, t: F.when(F.array_contains(allowed, F.concat(a.state, F.lit("\n"), t.role)), F.struct(t.role.alias("state"), (a.accepted + 1).alias("accepted")))
-        .otherwise(F.struct(F.lit(INVALID).alias("state"), a.accepted.alias("accepted"))))
-    return (conversations.select("conv_id", segments.alias("segments"), machine.alias("end"))
-            .select("conv_id", "segments", F.col("end.accepted").alias("n_accepted"), F.col("end.state").isin(*template.final_states).alias("valid")))
+
+    def step(t: Column, i: Column) -> Column:
+        """One turn: the machine's state is the role before, and the turn is emitted with
+        whether that state lets its role follow."""
+        state = F.when(i == 0, START).otherwise(F.get("turns", i - 1).role)
+        return F.struct(F.array_contains(allowed, F.concat(state, F.lit("\n"), t.role)).alias("accepted"), F.array(
+            piece(template.opening), piece(escape(t.role, template)), piece(template.after_role),
+            piece(escape(t.text, template), t.role.isin(*template.learned_roles)), piece(template.closing)).alias("segments"))
+
+    steps = conversations.select("conv_id", F.transform("turns", step).alias("steps"), F.element_at("turns", -1).role.alias("last"))
+    refused = F.array_position(F.transform("steps", lambda s: s.accepted), F.lit(False))
+    return (steps.select("conv_id", F.flatten(F.transform("steps", lambda s: s.segments)).alias("segments"), refused.alias("refused"), F.size("steps").alias("n"), "last")
+            .select("conv_id", "segments", F.when(F.col("refused") == 0, F.col("n")).otherwise(F.col("refused") - 1).cast("int").alias("n_accepted"),
+                    ((F.col("refused") == 0) & F.col("last").isin(*template.final_states)).alias("valid")))
 
 
 def read_conversations(formatted: DataFrame, template: ChatTemplate = ChatTemplate()) -> DataFrame:
-    """Reads ``format_conversations`` back: conv_id, formatted (the whole text), turns
+    """Reads ``format_conversations`` back: conv_id, n_accepted, valid, formatted (the whole text), turns
     (role and text each) and learned (the texts under the loss flag, joined)."""
     text = F.array_join(F.transform("segments", lambda s: s.text), "")
     pieces = F.split("formatted", re.escape(template.closing))
@@ -87,5 +91,5 @@ def read_conversations(formatted: DataFrame, template: ChatTemplate = ChatTempla
     turns = F.transform(halves, lambda h: F.struct(
         unescape(F.substring(F.get(h, F.lit(0)), len(template.opening) + 1, 2**31 - 1)).alias("role"), unescape(F.get(h, F.lit(1))).alias("text")))
     learned = F.array_join(F.transform(F.filter("segments", lambda s: s.loss), lambda s: unescape(s.text)), "")
-    return (formatted.select("conv_id", "segments", text.alias("formatted"))
-            .select("conv_id", "formatted", turns.alias("turns"), learned.alias("learned")))
+    return (formatted.select("conv_id", "n_accepted", "valid", "segments", text.alias("formatted"))
+            .select("conv_id", "n_accepted", "valid", "formatted", turns.alias("turns"), learned.alias("learned")))
