@@ -85,6 +85,10 @@ def _slots_of_shards(n_shards: int, seed: int):
     return run
 
 
+#: Slots that one task lays out.
+TASK_SLOTS = 100_000
+
+
 def mix_sources(documents: DataFrame, seed: int = 1, block_words: int = BLOCK_WORDS) -> tuple[DataFrame, DataFrame]:
     """Draws a mix of ``documents`` (doc_id, source, text) by ``mixture_targets``.
 
@@ -114,9 +118,10 @@ def mix_sources(documents: DataFrame, seed: int = 1, block_words: int = BLOCK_WO
     plan = (sources.where("source_size > 0")
             .select("source_no", n_blocks.alias("n_blocks"), F.round(F.col("target") / F.col("source_size") * n_blocks).cast("long").alias("n_slots"))
             .where("n_slots > 0"))
-    n_shards = -(-(plan.agg(F.sum("n_slots")).first()[0] or 1) // SHARD_BLOCKS)
+    all_slots = plan.agg(F.sum("n_slots")).first()[0] or 1
+    n_shards = -(-all_slots // SHARD_BLOCKS)
     slots = (plan.mapInArrow(_slots_of_shards(n_shards, seed), "source_no long, n_blocks long, shard long, first long, stop long")
-             .repartition("source_no", "shard")
+             .repartition(-(-all_slots // TASK_SLOTS), "source_no", "shard")
              .select("source_no", "n_blocks", "shard", F.explode(F.sequence("first", F.col("stop") - 1)).alias("slot"))
              .select("source_no", "shard", "slot", F.floor(F.col("slot") / F.col("n_blocks")).alias("pass"),
                      _block_of_slot("slot", "n_blocks", "source_no").alias("block")))
