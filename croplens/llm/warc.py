@@ -136,14 +136,19 @@ def archived_pages(chunks: DataFrame) -> DataFrame:
 
     Returns page_id, payload_bytes, payload_digest (base32 SHA-1), record_type and
     refers_to.  For a revisit, length and digest are those of the payload it stands for.
-    Fails if a chunk is missing, repeated or altered."""
+    Fails if a chunk is missing or altered; a repeated page has
+    a row each time."""
     schema = "page_id long, payload_bytes long, payload_digest string, record_type string, refers_to long"
 
     def follow(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        page, hashed, size, kind, refers_to = None, None, 0, None, None
+        page, hashed, size, kind, refers_to, before, whole = None, None, 0, None, None, None, None
         for batch in batches:
             rows = []
             for page_id, chunk, record_type, target, total, digest, last, payload in zip(*[c.to_pylist() for c in batch.columns], strict=True):
+                if (page_id, chunk, digest) == before:  # of a repeated page
+                    rows += [whole] if last else []
+                    continue
+                before = page_id, chunk, digest
                 if chunk == 1:
                     page, hashed, size, kind, refers_to = page_id, sha1(), 0, record_type, target
                 if page != page_id:
@@ -153,7 +158,8 @@ def archived_pages(chunks: DataFrame) -> DataFrame:
                 if kind == "response" and (digest != _digest(hashed) or last and size != total):
                     raise ValueError(f"page {page_id} isn't whole at chunk {chunk}")
                 if last:
-                    rows.append((page_id, total, digest, kind, refers_to))
+                    whole = page_id, total, digest, kind, refers_to
+                    rows.append(whole)
             if rows:
                 yield pa.RecordBatch.from_arrays(
                     [pa.array(x, t) for x, t in zip(zip(*rows, strict=True), [pa.int64(), pa.int64(), pa.string(), pa.string(), pa.int64()], strict=True)],

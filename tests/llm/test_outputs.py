@@ -98,6 +98,9 @@ def test_archives_round_trip(spark, scratch_dir):
         assert found[i][1:] == (len(content), b32encode(hashlib.sha1(content).digest()).decode(), "response" if to == i else "revisit", None if to == i else to)
     whole = {i: b"".join(r.payload for r in sorted(chunks.collect(), key=lambda r: r.chunk) if r.page_id == i) for i in (2, 6, 7, 20)}
     assert whole == {i: payloads[i].encode() for i in whole}
+    warc.write_archive(pages.union(pages.where("page_id IN (2, 7, 8)")), f"{scratch_dir}/repeated", least_revisit_bytes=1, segment_bytes=64)
+    again = warc.archived_pages(warc.read_chunks(spark, f"{scratch_dir}/repeated")).collect()
+    assert sorted(again) == sorted([*found.values(), *[found[i] for i in (2, 7, 8)]])
     with pytest.raises(Exception, match="first chunk|isn't whole"):
         warc.archived_pages(chunks.where("page_id <> 2 OR chunk <> 2")).collect()
 
