@@ -119,13 +119,15 @@ def _vectors(df: DataFrame, inputs) -> DataFrame:
 
 
 def mlp_classifier(train: DataFrame, test: DataFrame, inputs=None, layers=(4, 8, 6, 2),
-                   block_size: int = 128, seed: int = 123, max_iter: int = 100, tol: float = 1e-4):
+                   block_size: int = 128, seed: int = 123, max_iter: int = 100, tol: float = 1e-4,
+                   partitions: int = TRAINING_PARTITIONS):
     """Fits a feed-forward network (L-BFGS) on ``train`` and scores ``test``.
 
-    Returns ``(model, scored)``; ``scored`` is ``test`` plus ``prediction``.  The
+    Returns ``(model, scored)``; ``scored`` is ``test`` plus ``prediction``.  Each pass runs
+    as ``partitions`` tasks; give a large cluster as many as it has cores.  The
     training vectors are persisted for the iterations and released afterwards."""
     inputs = list(inputs or scaled_names())
-    fit_rows = _vectors(training_layout(train), inputs).select("features", "label")
+    fit_rows = _vectors(training_layout(train, partitions=partitions), inputs).select("features", "label")
     fit_rows = fit_rows.persist(StorageLevel.MEMORY_AND_DISK)
     try:
         estimator = MultilayerPerceptronClassifier(

@@ -64,8 +64,13 @@ class _Search:
 
 def _narrow(df: DataFrame, searches: list[_Search], accuracy: int) -> None:
     """One round for some searches: proposals from sketches, then their exact counts."""
-    sketches = [F.percentile_approx(s.bracket(), s.probabilities(accuracy), accuracy).alias(str(i)) for i, s in enumerate(searches)]
-    proposed = sorted({(s.column, value) for s, values in zip(searches, df.agg(*sketches).first(), strict=True) for value in values})
+    # Searches of a column that still share a bracket ask one sketch.
+    brackets: dict[tuple, list[_Search]] = {}
+    for search in searches:
+        brackets.setdefault((search.column, search.lo, search.hi), []).append(search)
+    sketches = [F.percentile_approx(same[0].bracket(), [p for s in same for p in s.probabilities(accuracy)], accuracy).alias(str(i))
+                for i, same in enumerate(brackets.values())]
+    proposed = sorted({(column, value) for (column, *_), values in zip(brackets, df.agg(*sketches).first(), strict=True) for value in values})
     counts = []
     for i, (column, value) in enumerate(proposed):
         x = F.col(f"`{column}`")

@@ -17,7 +17,7 @@ from croplens.functions.crop import month_key as month_key_col
 from croplens.functions.crop import sowing_efficiency as sowing_efficiency_col
 from croplens.operators import arrivals, cleaning, correlation, counts, learning, names, profiling, reports, yields
 from croplens.plans import crop_job, curation_job, learning_jobs, scoring_job, survey_job
-from croplens.session import join_path, new_run_folder
+from croplens.session import join_path, new_run_folder, work_folder
 from croplens.sources import landing
 from croplens.streaming import crop_stream
 from croplens.sources.sinks import read_csv, stage_table, write_report_csv, write_rows_csv
@@ -315,8 +315,9 @@ def standardize(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def median_threshold(spark: SparkSession, data_dir: str) -> DataFrame:
-    value = learning.median_threshold(_learning(spark, data_dir), "production")
-    return spark.createDataFrame([(value,)], "median double")
+    with work_folder(spark, "median") as work_dir:  # the search reads this one column again and again
+        values = stage_table(_learning(spark, data_dir).select("production"), join_path(work_dir, "production"))
+        return spark.createDataFrame([(learning.median_threshold(values, "production"),)], "median double")
 
 
 def approx_median_threshold(spark: SparkSession, data_dir: str) -> DataFrame:

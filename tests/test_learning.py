@@ -66,10 +66,8 @@ def test_tree_quality_and_importances(spark, rows):
 
 
 @pytest.mark.parametrize("partitions", [1, 4, 16])
-def test_mlp_floor_on_any_layout(rows, monkeypatch, partitions):
+def test_mlp_floor_on_any_layout(rows, partitions):
     split, _ = learning_jobs.classification_inputs(rows)
     train, test = split.where("is_train"), split.where("NOT is_train")
-    layout = learning.training_layout
-    monkeypatch.setattr(learning, "training_layout", lambda df: layout(df, partitions=partitions))
-    _, scored = learning.mlp_classifier(train, test)
+    _, scored = learning.mlp_classifier(train, test, partitions=partitions)
     assert scored.where("label = prediction").count() >= 0.70 * scored.count()
