@@ -88,9 +88,9 @@ def windows(texts: np.ndarray, lengths: np.ndarray, first: int = 0, step: int =
 _LATER = np.where(np.arange(2 * SCORED) > np.arange(SCORED, 2 * SCORED)[:, None], -1e9, 0).astype(np.float32)
 
 
-def _exp(x: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
-    """exp(x), in place, and its sums along the last axis."""
-    np.exp(np.minimum(x, 80, out=x), out=x)
+def _exp(x: np.ndarray, bounded: bool) -> tuple[np.ndarray, np.ndarray]:
+    """exp(x), in place, and its sums along the last axis; cut at exp(80) unless ``bounded``."""
+    np.exp(x if bounded else np.minimum(x, 80, out=x), out=x)
     return x, x @ np.ones(x.shape[-1], np.float32)
 
 
@@ -107,13 +107,16 @@ def _summed(places: np.ndarray, changes: np.ndarray) -> np.ndarray:
 def run(rows: np.ndarray, prior: Prior, weights: Weights, learn: bool = False) -> tuple[np.ndarray, Weights | None]:
     """Natural log odds of the scored places of each window, 0 where there is none, and with
     ``learn`` the gradient of their sum."""
+    # The longest vectors bound every product, which saves looking at each.
+    longest = [np.sqrt((w * w).sum(-1).max()) for w in weights]
+    small = longest[0] * longest[1] < 80, longest[2] * max(longest[3:]) < 80
     seen, to_come = np.maximum(rows[:, :-1], 0), rows[:, SCORED + 1:]
     now = seen[:, SCORED:]
     ask, offer, tell = weights.asks[now], weights.offers[seen], weights.tells[seen]
     match = ask @ offer.transpose(0, 2, 1)
     match += _LATER
     match[np.flatnonzero(rows[:, SCORED - 1] < 0), :, :SCORED] = -1e9
-    match, total = _exp(match)
+    match, total = _exp(match, small[0])
     state = match @ tell
     state /= total[..., None]
 
@@ -131,7 +134,7 @@ def run(rows: np.ndarray, prior: Prior, weights: Weights, learn: bool = False) -
     odds, at, shares = 0, np.arange(len(x)), []
     for logit, chosen in zip(logits, (group, member), strict=True):
         odds = odds + logit[at, chosen]
-        p, sums = _exp(logit)
+        p, sums = _exp(logit, small[1])
         odds -= np.log(sums)
         if learn:
             p /= -sums[:, None]

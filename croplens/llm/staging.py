@@ -11,13 +11,13 @@ from croplens.session import new_run_folder
 BROADCAST_ROWS = 500_000
 
 
-def staged(df: DataFrame, label: str) -> DataFrame:
+def staged(df: DataFrame, label: str, compression: str = "snappy") -> DataFrame:
     """``df`` written to the shared folder and read back.
 
     Later steps read the files, so a lost executor costs its own tasks only, and the
     work before this point runs once however often the result is used."""
     path = new_run_folder(df.sparkSession, label)
-    df.write.parquet(path)
+    df.write.option("compression", compression).parquet(path)
     return df.sparkSession.read.schema(df.schema).parquet(path)
 
 
