@@ -15,8 +15,17 @@ from pyspark.sql import functions as F
 from croplens.functions.crop import efficiency_tier as efficiency_tier_col
 from croplens.functions.crop import month_key as month_key_col
 from croplens.functions.crop import sowing_efficiency as sowing_efficiency_col
-from croplens.operators import arrivals, cleaning, correlation, counts, learning, names, profiling, reports, yields
-from croplens.plans import crop_job, curation_job, learning_jobs, scoring_job, survey_job
+from croplens.operators import arrivals, cleaning, correlation, counts, gaps, learning, names, prices, profiling, reports, yields
+from croplens.plans import (
+    crop_job,
+    curation_job,
+    forecast_job,
+    learning_jobs,
+    model_selection_job,
+    quality_job,
+    scoring_job,
+    survey_job,
+)
 from croplens.session import join_path, new_run_folder, work_folder
 from croplens.sources import landing
 from croplens.streaming import crop_stream
@@ -275,6 +284,29 @@ def production_scoring_job(spark: SparkSession, data_dir: str) -> DataFrame:
                                       join_path(run, "predictions"))
 
 
+def reporting_gaps(spark: SparkSession, data_dir: str) -> DataFrame:
+    return gaps.reporting_gaps(crop_records(spark, data_dir))
+
+
+def crop_price_index(spark: SparkSession, data_dir: str) -> DataFrame:
+    return prices.crop_price_index(_curated(spark, data_dir).accepted)
+
+
+def production_forecast_job(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Forecasts for each crop and month, beside what was produced."""
+    return forecast_job.forecast_job(_curated(spark, data_dir).accepted, new_run_folder(spark, "production-forecast"))
+
+
+def production_model_selection_job(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The candidates' errors and which one was stored."""
+    return model_selection_job.select_production_model(_curated(spark, data_dir).accepted, new_run_folder(spark, "model-selection"))
+
+
+def dataset_quality_job(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Quality figures of the farm survey."""
+    return quality_job.dataset_quality(farm_survey(spark, data_dir), "survey_id", new_run_folder(spark, "dataset-quality"))
+
+
 # ------------------------------------------------------------ landing files
 
 
