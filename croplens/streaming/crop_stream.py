@@ -23,7 +23,7 @@ from __future__ import annotations
 
 import logging
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from croplens.functions.crop import month_key
@@ -88,10 +88,11 @@ def stream_crop_csv_load(files: DataFrame, output_dir: str, checkpoint_dir: str,
     return query
 
 
-def _replace_with(result_dir: str, order: list[str]):
+def _replace_with(result_dir: str, order: list[Column]):
     def write(batch: DataFrame, batch_id: int) -> None:
-        # complete mode: the batch is the whole (small) result table
-        batch.orderBy(*order).coalesce(1).write.mode("overwrite").parquet(result_dir)
+        # Complete mode: the batch is the whole (small) result table.  One task sorts it once,
+        # where a global sort computes the state twice and has each of its ranges sorted apart.
+        batch.repartition(1).sortWithinPartitions(*order).write.mode("overwrite").parquet(result_dir)
     return write
 
 

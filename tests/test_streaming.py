@@ -5,12 +5,13 @@ from __future__ import annotations
 import os
 
 import pyarrow.parquet as pq
+import pytest
 from pyspark.sql import Window
 from pyspark.sql import functions as F
 
 from croplens.operators import cleaning, reports
 from croplens.streaming import crop_stream
-from croplens.sources.tables import crop_records
+from croplens.sources.tables import crop_records, table_path
 from tests.compare import assert_same_rows
 
 
@@ -48,3 +49,13 @@ def test_restart_neither_loses_nor_double_counts(spark, sf001, scratch_dir):
     assert_same_rows(spark.read.parquet(month_out).collect(), reports.monthly_series(clean).collect(), "month")
     assert_same_rows(spark.read.parquet(dy_out).collect(),
                      reports.department_year_production(clean).collect(), "department_year")
+
+
+@pytest.mark.parametrize(("run", "shuffles"), [(crop_stream.stream_monthly_series, 1)])
+def test_one_task_sorts_the_result_once(spark, sf0001, scratch_dir, run, shuffles):
+    """Only the aggregations run in many tasks, and each of them once."""
+    query = run(crop_stream.table_stream(spark, table_path(sf0001, "crop_records")), *crop_stream.run_folders(scratch_dir))
+    tracker, many = spark.sparkContext.statusTracker(), int(spark.conf.get("spark.sql.shuffle.partitions"))
+    stages = {k for job in tracker.getJobIdsForGroup(str(query.runId)) for k in tracker.getJobInfo(job).stageIds}
+    finished = [info.numCompletedTasks for info in map(tracker.getStageInfo, stages) if info]
+    assert finished.count(many) == shuffles * len(query.recentProgress)
