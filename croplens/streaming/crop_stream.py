@@ -135,10 +135,10 @@ def roll_up_department_year(state: DataFrame) -> DataFrame:
 def stream_department_year_production(stream: DataFrame, result_dir: str, checkpoint_dir: str,
                                       available_now: bool = True):
     """Maintains yearly production per department, late records included."""
+    replace = _replace_with(result_dir, [F.asc_nulls_first("department"), F.asc_nulls_first("year")])
+
     def write(batch: DataFrame, batch_id: int) -> None:
-        (roll_up_department_year(batch)
-         .orderBy(F.asc_nulls_first("department"), F.asc_nulls_first("year"))
-         .coalesce(1).write.mode("overwrite").parquet(result_dir))
+        replace(roll_up_department_year(batch), batch_id)
 
     writer = (department_year_crop_state(stream).writeStream.outputMode("complete")
               .option("checkpointLocation", checkpoint_dir)

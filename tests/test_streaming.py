@@ -51,7 +51,7 @@ def test_restart_neither_loses_nor_double_counts(spark, sf001, scratch_dir):
                      reports.department_year_production(clean).collect(), "department_year")
 
 
-@pytest.mark.parametrize(("run", "shuffles"), [(crop_stream.stream_monthly_series, 1)])
+@pytest.mark.parametrize(("run", "shuffles"), [(crop_stream.stream_monthly_series, 1), (crop_stream.stream_department_year_production, 2)])
 def test_one_task_sorts_the_result_once(spark, sf0001, scratch_dir, run, shuffles):
     """Only the aggregations run in many tasks, and each of them once."""
     query = run(crop_stream.table_stream(spark, table_path(sf0001, "crop_records")), *crop_stream.run_folders(scratch_dir))
