@@ -14,7 +14,7 @@ from pyspark.sql.types import StructType
 
 from croplens.session import join_path, work_folder
 from croplens.sources.csv_folder import typed_text
-from croplens.sources.csv_lines import named_field, numbered_lines, raw_lines
+from croplens.sources.csv_lines import named_fields, numbered_lines, raw_lines
 
 log = logging.getLogger(__name__)
 
@@ -31,8 +31,8 @@ def load_new_files(spark: SparkSession, source: str, target: str, schema: Struct
 
     def load(batch: DataFrame, number: int) -> None:
         with work_folder(spark, "csv-load") as work_dir:
-            lines = numbered_lines(batch, work_dir).withColumn("whole", F.size("fields") == F.size("header"))
-            columns = [typed_text(named_field(f.name), f.dataType.simpleString()).alias(f.name) for f in schema]
+            lines = numbered_lines(batch, work_dir, schema.names).withColumn("whole", F.size("fields") == F.size("header"))
+            columns = [typed_text(text, f.dataType.simpleString()).alias(f.name) for f, text in zip(schema, named_fields(schema.names), strict=True)]
             lines.where("whole").select(*columns).write.mode("overwrite").parquet(join_path(records, f"batch={number}"))
             lines.where("NOT whole").select("file_name", "line_no", "fields").write.mode("overwrite").parquet(join_path(faulty, f"batch={number}"))
             counts = lines.groupBy("file_name").agg(F.count_if("whole").alias("n_loaded"), F.count_if(~F.col("whole")).alias("n_faulty"))

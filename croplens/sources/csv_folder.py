@@ -13,7 +13,7 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StringType, StructField, StructType
 
-from croplens.sources.csv_lines import BROADCAST_BLOCKS, split_fields
+from croplens.sources.csv_lines import BROADCAST_BLOCKS, field_at, header_places, split_fields
 from croplens.sources.landing import BYTE_ORDER_MARK, LATIN1, MISSING_TOKENS
 
 _OPTIONS = {"encoding": LATIN1, "header": "true", "escape": '"', "mode": "PERMISSIVE"}
@@ -47,15 +47,15 @@ def _text_fields(spark: SparkSession, path: str, names: list[str] | None) -> Dat
     found = files.groupBy("header").agg(F.min("of_file").alias("of_file"), F.count("*").alias("n")).orderBy("of_file").collect()
     headers = [r.header for r in found]
     names = names or list(dict.fromkeys(chain.from_iterable(headers)))
+    files = files.select("of_file", "utf8", header_places(F.col("header"), names).alias("places"))
     if sum(r.n for r in found) <= BROADCAST_BLOCKS:
         files = F.broadcast(files)
     places = [f"field_{k}" for k in range(max(map(len, headers), default=1))]
     fields = (spark.read.schema(StructType([StructField(p, StringType()) for p in places])).options(**_OPTIONS).csv(path)
               .select(F.array(*places).alias("fields"), source.alias("file")).join(files, F.col("file") == F.col("of_file"), "left"))
     columns = []
-    for name in names:
-        place = F.array_position("header", F.lit(name))
-        raw = F.when(place > 0, F.get("fields", (place - 1).cast("int")))
+    for k, name in enumerate(names):
+        raw = field_at(k)
         text = F.when(F.col("utf8"), _bytes_as_utf8(raw)).otherwise(raw)
         columns.append(F.when(~text.isin(*MISSING_TOKENS), text).alias(name))
     return fields.select(*columns)

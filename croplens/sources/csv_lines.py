@@ -9,6 +9,8 @@ files may be in UTF-8 or Latin-1 and order their columns as they like.
 
 from __future__ import annotations
 
+from collections.abc import Iterable
+
 from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
@@ -26,7 +28,20 @@ def split_fields(line: Column) -> Column:
     """The fields of a CSV line as a list of texts; quotes around fields are taken off."""
     return F.transform(
         F.regexp_extract_all(F.concat(F.lit(","), line), F.lit(_FIELD), F.lit(1)),
-        lambda f: F.when(f.rlike('^".*"$') & (F.length(f) > 1), F.replace(F.substring(f, 2, F.length(f) - 2), F.lit('""'), F.lit('"'))).otherwise(f))
+        lambda f: F.when(f.startswith('"') & f.endswith('"') & (F.length(f) > 1), F.replace(F.substring(f, 2, F.length(f) - 2), F.lit('""'), F.lit('"'))).otherwise(f))
+
+
+def header_places(header: Column, columns: Iterable[str]) -> Column:
+    """Where a header has each of ``columns``, counted from 1; 0 where it lacks it.  Searching
+    a header costs far more than reading a field, so it is done once a header, not per line."""
+    return F.array(*[F.array_position(header, F.lit(c)).cast("int") for c in columns])
+
+
+def field_at(k: int) -> Column:
+    """The line's field under column ``k`` of its ``places``; NULL where the header or the line
+    has none."""
+    place = F.get("places", F.lit(k))
+    return F.when(place > 0, F.get("fields", place - 1))
 
 
 def raw_lines(reader, path: str, pattern: str = "*") -> DataFrame:
@@ -37,12 +52,12 @@ def raw_lines(reader, path: str, pattern: str = "*") -> DataFrame:
                         F.col("value").cast("binary").alias("line"))
 
 
-def numbered_lines(lines: DataFrame, work_dir: str) -> DataFrame:
-    """The data lines of ``raw_lines`` as file_name, encoding, line_no, header and fields.
+def numbered_lines(lines: DataFrame, work_dir: str, columns: Iterable[str]) -> DataFrame:
+    """The data lines of ``raw_lines`` as file_name, encoding, line_no, header, places and fields.
 
     ``line_no`` counts a file's non-empty lines from its header on, which is 1 and has no row;
     ``header`` and ``fields`` are lists of texts, and a line may have more or fewer fields than
-    its header.  Fields hold no line breaks.  The lines are kept in ``work_dir``, which the
+    its header; ``places`` tells where the header has each of ``columns``.  Fields hold no line breaks.  The lines are kept in ``work_dir``, which the
     result reads."""
     placed = lines.where("line NOT IN (X'', X'0D')").withColumn("at", F.monotonically_increasing_id())
     stored = stage_table(placed, join_path(work_dir, "lines"))
@@ -59,22 +74,21 @@ def numbered_lines(lines: DataFrame, work_dir: str) -> DataFrame:
 
     known = blocks.select("file_name", "block", "shift", F.when(F.col("utf8"), UTF8).otherwise(LATIN1).alias("encoding"), "utf8",
                           split_fields(F.regexp_replace(decoded("header"), f"^{BYTE_ORDER_MARK}", "")).alias("header"))
+    known = known.withColumn("places", header_places(F.col("header"), columns))
     small = blocks.limit(BROADCAST_BLOCKS + 1).count() <= BROADCAST_BLOCKS
     return (stored.join(F.broadcast(known) if small else known, ["file_name", "block"])
-            .select("file_name", "encoding", (F.col("at") + F.col("shift")).alias("line_no"), "header", split_fields(decoded("line")).alias("fields"))
+            .select("file_name", "encoding", (F.col("at") + F.col("shift")).alias("line_no"), "header", "places", split_fields(decoded("line")).alias("fields"))
             .where("line_no > 1"))
 
 
-def named_field(name: str) -> Column:
-    """The field under the header ``name``; NULL where the file or the line has none, or where
-    the field says that the value is missing."""
-    place = F.array_position("header", F.lit(name))
-    value = F.when(place > 0, F.get("fields", (place - 1).cast("int")))
-    return F.when(~value.isin(*MISSING_TOKENS), value)
+def named_fields(columns: Iterable[str]) -> list[Column]:
+    """The fields of ``numbered_lines`` under its ``columns``; NULL where the file or the line has
+    none, or where the field says that the value is missing."""
+    return [F.when(~field_at(k).isin(*MISSING_TOKENS), field_at(k)).alias(c) for k, c in enumerate(columns)]
 
 
 def csv_files(spark: SparkSession, path: str, work_dir: str, columns: tuple[str, ...], pattern: str = "*.csv") -> DataFrame:
     """Data lines of the CSV files under ``path``: file_name, encoding, line_no and the named
     header ``columns`` as text, in lower case."""
-    lines = numbered_lines(raw_lines(spark.read, path, pattern), work_dir)
-    return lines.select("file_name", "encoding", "line_no", *[named_field(c).alias(c.lower()) for c in columns])
+    lines = numbered_lines(raw_lines(spark.read, path, pattern), work_dir, columns)
+    return lines.select("file_name", "encoding", "line_no", *[field.alias(c.lower()) for c, field in zip(columns, named_fields(columns), strict=True)])

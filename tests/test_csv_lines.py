@@ -73,3 +73,14 @@ def test_only_new_files_are_loaded(spark, scratch_dir):
     assert {(os.path.basename(r.file_name), r.line_no, len(r.fields)) for r in faulty.collect()} == {("a.csv", 3, 3), ("a.csv", 4, 1)}
     files = spark.read.parquet(os.path.join(target, "files"))
     assert {(os.path.basename(r.file_name), r.n_loaded, r.n_faulty) for r in files.collect()} == {("a.csv", 2, 2), ("b.csv", 2, 0)}
+
+
+def test_headers_are_searched_once_a_file(spark, scratch_dir, capsys):
+    with open(os.path.join(scratch_dir, "a.csv"), "w") as handle:
+        handle.write("b,a\n1,2\n")
+    lines = csv_lines.csv_files(spark, scratch_dir, os.path.join(scratch_dir, "work"), ("a", "b", "c"))
+    for rows in (lines, csv_scan(spark, scratch_dir, "a int, b int, c int")):
+        assert rows.select("a", "b", "c").first()[:] in ((2, 1, None), ("2", "1", None))
+        capsys.readouterr()
+        rows.explain()
+        assert capsys.readouterr().out.count("array_position(") == 3
