@@ -67,17 +67,16 @@ def first_weights(pairs: np.ndarray) -> Weights:
     return Weights(*[w.astype(np.float32) for w in (*rng.normal(0, 0.1, (2, SUBWORDS, WIDTH)), 0.1 * axes * size, group, to_come)])
 
 
-def windows(texts: np.ndarray, lengths: np.ndarray, first: int = 0, step: int = 1) -> tuple[np.ndarray, np.ndarray]:
+def windows(texts: np.ndarray, lengths: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
     """Cuts subword numbers of texts that follow each other into windows.
 
     A row has 2 * SCORED + 1 places; its last SCORED are scored, each from those before it.
     A place before a text or after it is -1, but the first before a text is 0, the number that
-    also ends texts.  Of all rows only each ``step``-th from ``first`` on is made.  Also
-    returns the text of each row."""
+    also ends texts.  Every place of a text is scored in one row.  Also returns the text of
+    each row."""
     count = -(-lengths // SCORED)
     text = np.repeat(np.arange(len(lengths)), count)
-    at = ((np.arange(len(text)) - (np.cumsum(count) - count)[text]) * SCORED)[first::step]
-    text = text[first::step]
+    at = (np.arange(len(text)) - (np.cumsum(count) - count)[text]) * SCORED
     place = at[:, None] + np.arange(-SCORED - 1, SCORED)
     inside = (place >= 0) & (place < lengths[text][:, None])
     found = texts[np.where(inside, place + (np.cumsum(lengths) - lengths)[text][:, None], 0)] if len(texts) else np.zeros(place.shape, np.int64)
@@ -94,14 +93,16 @@ def _exp(x: np.ndarray, bounded: bool) -> tuple[np.ndarray, np.ndarray]:
     return x, x @ np.ones(x.shape[-1], np.float32)
 
 
-def _summed(places: np.ndarray, changes: np.ndarray) -> np.ndarray:
-    """Adds up the rows of ``changes`` for each subword."""
-    order = np.argsort(places, axis=None, kind="stable")
-    places = places.ravel()[order]
+def _summed(places: np.ndarray, *changes: np.ndarray) -> list[np.ndarray]:
+    """Adds up the rows of each of ``changes`` for each subword."""
+    places = places.ravel().astype(np.int16)  # short numbers are sorted faster
+    order = np.argsort(places, kind="stable")
+    places = places[order]
     starts = np.flatnonzero(np.diff(places, prepend=-1))
-    total = np.zeros((SUBWORDS, WIDTH), np.float32)
-    total[places[starts]] = np.add.reduceat(changes.reshape(-1, WIDTH)[order], starts)
-    return total
+    totals = [np.zeros((SUBWORDS, WIDTH), np.float32) for _ in changes]
+    for total, change in zip(totals, changes, strict=True):
+        total[places[starts]] = np.add.reduceat(change.reshape(-1, WIDTH)[order], starts)
+    return totals
 
 
 def run(rows: np.ndarray, prior: Prior, weights: Weights, learn: bool = False) -> tuple[np.ndarray, Weights | None]:
@@ -122,8 +123,8 @@ def run(rows: np.ndarray, prior: Prior, weights: Weights, learn: bool = False) -
 
     # Places in the order of their groups, so that each group's members are one product.
     real = np.flatnonzero(to_come >= 0)
-    real = real[np.argsort(to_come.ravel()[real] // MEMBERS, kind="stable")]
-    h, x = state.reshape(-1, WIDTH)[real], now.ravel()[real]
+    real = real[np.argsort((to_come.ravel()[real] // MEMBERS).astype(np.int16), kind="stable")]
+    h, x = state.reshape(-1, WIDTH)[real], now.ravel()[real].astype(np.int64)
     group, member = np.divmod(to_come.ravel()[real], MEMBERS)
     stops = np.searchsorted(group, np.arange(GROUPS + 1))
     ranges = [(g, slice(*stops[g:g + 2])) for g in np.flatnonzero(np.diff(stops))]
@@ -152,11 +153,11 @@ def run(rows: np.ndarray, prior: Prior, weights: Weights, learn: bool = False) -
     d_state = np.zeros_like(state)
     d_state.reshape(-1, WIDTH)[real] = dh
     d_match = match * (d_state @ tell.transpose(0, 2, 1) - (d_state * state).sum(-1, keepdims=True))
-    return out, Weights(_summed(now, d_match @ offer), _summed(seen, d_match.transpose(0, 2, 1) @ ask),
-                        _summed(seen, match.transpose(0, 2, 1) @ d_state), d_group, d_member)
+    return out, Weights(*_summed(now, d_match @ offer), *_summed(seen, d_match.transpose(0, 2, 1) @ ask, match.transpose(0, 2, 1) @ d_state),
+                        d_group, d_member)
 
 
-def train(rows: np.ndarray, prior: Prior, weights: Weights, speed: float = 0.2, batch: int = 64) -> Weights:
+def train(rows: np.ndarray, prior: Prior, weights: Weights, speed: float = 0.2, batch: int = 1024) -> Weights:
     """Climbs the gradient over all windows once, with steps that shrink where much was learned."""
     weights = Weights(*[w.copy() for w in weights])
     learned = Weights(*[np.full_like(w, 1e-2) for w in weights])

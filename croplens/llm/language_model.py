@@ -4,7 +4,7 @@ Texts are read once, in blocks.  A task keeps each different word of a block onc
 subwords and how often it occurs, so that counting words over the corpus and taking the counts
 back to the texts moves a row per word and block.  The model (see ``attention``) starts from
 counts of neighbouring subwords over all texts to learn from, and is then trained on every
-sixteenth window of them: tasks of bounded size train apart, and their weights are averaged.
+window of them: tasks train apart, each on its blocks, and their weights are averaged.
 """
 
 from __future__ import annotations
@@ -28,20 +28,18 @@ from croplens.llm.staging import staged
 
 #: Bytes of text whose words are counted together before they are shuffled.
 BLOCK_BYTES = 12_000_000
-#: One window in so many is trained on.
-TRAINED = 16
-#: Windows that one task trains on in a round; each round starts from the averaged weights.
-TASK_WINDOWS = 200_000
+#: Parts of the blocks that are trained on in turn, each from the averaged weights so far.
 ROUNDS = 2
+#: About as many windows are trained on by one task.
+TASK_WINDOWS = 200_000
 #: Windows scored at once.
 BATCH = 512
 
-_ROW = 2 * attention.SCORED + 1
 _BLOCK_COLUMNS = {"block": pa.int64(), "doc_id": pa.int64(), "learn": pa.bool_(), "words": pa.list_(pa.int32()), "hashes": pa.list_(pa.int64()),
                   "times": pa.list_(pa.int32()), "pieces": pa.binary(), "n_pieces": pa.binary(), "pairs": pa.list_(pa.int64()),
-                  "pair_times": pa.list_(pa.int32()), "windows": pa.binary()}
+                  "pair_times": pa.list_(pa.int32()), "subwords": pa.binary(), "lengths": pa.binary()}
 _BLOCK_SCHEMA = ("block long, doc_id long, learn boolean, words array<int>, hashes array<long>, times array<int>, pieces binary, "
-                 "n_pieces binary, pairs array<long>, pair_times array<int>, windows binary")
+                 "n_pieces binary, pairs array<long>, pair_times array<int>, subwords binary, lengths binary")
 
 
 def _runs(values: np.ndarray, lengths: np.ndarray, wanted: np.ndarray) -> np.ndarray:
@@ -77,10 +75,10 @@ def _block(number: int, texts: pa.Table, tokenizer: SentencePieceProcessor) -> p
     taught = words[learn[text]]
     subwords, lengths = _subwords(taught, n_words[learn], pieces, n_pieces)
     pairs, pair_times = np.unique(np.append(0, subwords[:-1])[:len(subwords)] << 16 | subwords, return_counts=True)
-    rows = attention.windows(subwords, lengths, number % TRAINED, TRAINED)[0].astype(np.int16)
     hashes = np.fromiter(map(xxhash.xxh64_intdigest, known), np.uint64, len(known)).view(np.int64)
     starts = np.append(0, np.cumsum(n_words)).astype(np.int32)
-    last = (hashes, np.bincount(taught, minlength=len(known)), pieces.tobytes(), n_pieces.tobytes(), pairs, pair_times, rows.tobytes())
+    last = (hashes, np.bincount(taught, minlength=len(known)), pieces.tobytes(), n_pieces.tobytes(), pairs, pair_times,
+            subwords.astype(np.uint16).tobytes(), lengths.astype(np.int32).tobytes())
     types = list(_BLOCK_COLUMNS.values())
     columns = [pa.array([number] * (len(texts) + 1)), *[pa.concat_arrays([*texts[c].chunks, pa.nulls(1, texts[c].type)]) for c in ("doc_id", "learn")],
                pa.concat_arrays([pa.ListArray.from_arrays(pa.array(starts), pa.array(words.astype(np.int32))), pa.nulls(1, types[3])]),
@@ -140,14 +138,16 @@ def _follower_counts(blocks: DataFrame, size: int) -> tuple[_Vocabulary, np.ndar
     return vocabulary, counts.reshape(SUBWORDS, SUBWORDS)
 
 
-def _trained(windows: DataFrame, number: np.ndarray, prior: Prior, weights: Weights) -> Weights:
-    """The mean of the weights that tasks reach, each from its own windows."""
+def _trained(taught: DataFrame, number: np.ndarray, prior: Prior, weights: Weights) -> Weights:
+    """The mean of the weights that tasks reach, each from all windows of its own blocks."""
     def learn(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         now, seen = weights, 0
         for batch in batches:
-            for rows in batch["windows"]:
-                rows = np.frombuffer(rows.as_py(), np.int16).reshape(-1, _ROW)
-                now, seen = attention.train(number[rows], prior, now), seen + len(rows)
+            for subwords, lengths in zip(batch["subwords"], batch["lengths"], strict=True):
+                rows = attention.windows(number[np.frombuffer(subwords.as_py(), np.uint16)].astype(np.int16), np.frombuffer(lengths.as_py(), np.int32))[0]
+                # Windows of one text are much alike, so a step takes some of many texts.
+                rows = rows[np.random.default_rng(len(rows)).permutation(len(rows))]
+                now, seen = attention.train(rows, prior, now), seen + len(rows)
         if seen:
             yield pa.RecordBatch.from_arrays([pa.array(range(len(now))), pa.array([seen] * len(now)), pa.array([w.tobytes() for w in now])], ["part", "seen", "value"])
 
@@ -161,7 +161,7 @@ def _trained(windows: DataFrame, number: np.ndarray, prior: Prior, weights: Weig
         for part, (seen, total) in sums.items():
             yield pa.RecordBatch.from_arrays([pa.array([part]), pa.array([(total / seen).astype(np.float32).tobytes()])], ["part", "value"])
 
-    found = {r.part: r.value for r in windows.mapInArrow(learn, "part long, seen long, value binary").repartition("part")
+    found = {r.part: r.value for r in taught.mapInArrow(learn, "part long, seen long, value binary").repartition("part")
              .mapInArrow(averaged, "part long, value binary").collect()}
     return Weights(*[np.frombuffer(found[k], np.float32).reshape(w.shape).copy() for k, w in enumerate(weights)]) if found else weights
 
@@ -169,12 +169,11 @@ def _trained(windows: DataFrame, number: np.ndarray, prior: Prior, weights: Weig
 def _fit(blocks: DataFrame, size: int) -> tuple[_Vocabulary, Prior, Weights]:
     vocabulary, pairs = _follower_counts(blocks, size)
     prior, weights = attention.bigram_prior(pairs), attention.first_weights(pairs)
-    windows = blocks.where("windows IS NOT NULL").select("block", "windows")
-    count = windows.agg(F.sum(F.length("windows")).alias("bytes")).first().bytes or 0
+    taught = blocks.where("subwords IS NOT NULL").select("block", "subwords", "lengths")
+    tasks = 1 + int(pairs.sum()) // (ROUNDS * TASK_WINDOWS * attention.SCORED)
+    part = F.crc32(F.col("block").cast("string").cast("binary")) % ROUNDS
     for k in range(ROUNDS):
-        part = F.crc32(F.col("block").cast("string").cast("binary"))
-        tasks = 1 + count // (2 * _ROW * ROUNDS * TASK_WINDOWS)
-        weights = _trained(windows.where(part % ROUNDS == k).repartition(tasks, "block"), vocabulary.number, prior, weights)
+        weights = _trained(taught.where(part == k).repartition(tasks, "block"), vocabulary.number, prior, weights)
     return vocabulary, prior, weights
 
 

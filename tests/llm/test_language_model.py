@@ -21,7 +21,8 @@ def test_windows_score_every_place_once():
     scored = rows[:, attention.SCORED + 1:]
     assert sorted(scored[scored >= 0]) == texts.tolist() and len(text) == len(rows) == 1 + 1 + 2 + 6
     assert all(b == a + 1 or a <= 0 or b == -1 for row in rows for a, b in zip(row, row[1:]))
-    assert np.array_equal(attention.windows(texts, lengths, 2, 3)[0], rows[2::3])
+    alone = [attention.windows(part, np.array([len(part)]))[0] for part in np.split(texts, np.cumsum(lengths)[:-1])]
+    assert np.array_equal(np.concatenate(alone), rows)
 
 
 def test_gradient_and_total_probability():
@@ -61,3 +62,18 @@ def test_model_learns_from_the_context(spark):
     rows = spark.createDataFrame([(i, text(i % 2), i >= 60) for i in range(2500)], "doc_id long, text string, learn boolean")
     held_out = language_model.score_texts(rows).where("NOT learn").selectExpr("sum(score) AS score", "sum(base_score) AS base").first()
     assert held_out.score > 0.9 * held_out.base
+
+
+def test_every_window_is_learned_from(spark, monkeypatch):
+    # Made up for the test.  Tasks train in processes of their own, so the blocks are looked at.
+    rows = spark.createDataFrame([(i, "some words of a text " * (i + 1), i % 4 > 0) for i in range(40)], "doc_id long, text string, learn boolean").coalesce(2)
+    taught, trained = [], language_model._trained
+
+    def noted(blocks, *rest):
+        taught.extend(np.frombuffer(r.lengths, np.int32) for r in blocks.collect())
+        return trained(blocks, *rest)
+
+    monkeypatch.setattr(language_model, "_trained", noted)
+    found = language_model.score_texts(rows).where("learn").count()
+    lengths = np.concatenate(taught)
+    assert len(lengths) == found == 30 and min(lengths) > 1 and lengths.sum() > 5 * sum(i + 1 for i in range(40) if i % 4)
