@@ -93,16 +93,11 @@ def _exp(x: np.ndarray, bounded: bool) -> tuple[np.ndarray, np.ndarray]:
     return x, x @ np.ones(x.shape[-1], np.float32)
 
 
-def _summed(places: np.ndarray, *changes: np.ndarray) -> list[np.ndarray]:
-    """Adds up the rows of each of ``changes`` for each subword."""
-    places = places.ravel().astype(np.int16)  # short numbers are sorted faster
-    order = np.argsort(places, kind="stable")
-    places = places[order]
-    starts = np.flatnonzero(np.diff(places, prepend=-1))
-    totals = [np.zeros((SUBWORDS, WIDTH), np.float32) for _ in changes]
-    for total, change in zip(totals, changes, strict=True):
-        total[places[starts]] = np.add.reduceat(change.reshape(-1, WIDTH)[order], starts)
-    return totals
+def _summed(at: np.ndarray, change: np.ndarray) -> np.ndarray:
+    """Adds up the rows of ``change`` for each subword; ``at`` is where each number goes."""
+    total = np.zeros(SUBWORDS * WIDTH, np.float32)
+    np.add.at(total, at.ravel(), change.ravel())
+    return total.reshape(SUBWORDS, WIDTH)
 
 
 def run(rows: np.ndarray, prior: Prior, weights: Weights, learn: bool = False) -> tuple[np.ndarray, Weights | None]:
@@ -152,9 +147,10 @@ def run(rows: np.ndarray, prior: Prior, weights: Weights, learn: bool = False) -
     match /= total[..., None]
     d_state = np.zeros_like(state)
     d_state.reshape(-1, WIDTH)[real] = dh
-    d_match = match * (d_state @ tell.transpose(0, 2, 1) - (d_state * state).sum(-1, keepdims=True))
-    return out, Weights(*_summed(now, d_match @ offer), *_summed(seen, d_match.transpose(0, 2, 1) @ ask, match.transpose(0, 2, 1) @ d_state),
-                        d_group, d_member)
+    d_match = match * (d_state @ tell.transpose(0, 2, 1) - np.einsum("wpd,wpd->wp", d_state, state)[..., None])
+    at = seen[..., None].astype(np.int64) * WIDTH + np.arange(WIDTH)
+    return out, Weights(_summed(at[:, SCORED:], d_match @ offer), _summed(at, d_match.transpose(0, 2, 1) @ ask),
+                        _summed(at, match.transpose(0, 2, 1) @ d_state), d_group, d_member)
 
 
 def train(rows: np.ndarray, prior: Prior, weights: Weights, speed: float = 0.2, batch: int = 1024) -> Weights:

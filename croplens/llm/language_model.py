@@ -35,11 +35,23 @@ TASK_WINDOWS = 200_000
 #: Windows scored at once.
 BATCH = 512
 
-_BLOCK_COLUMNS = {"block": pa.int64(), "doc_id": pa.int64(), "learn": pa.bool_(), "words": pa.list_(pa.int32()), "hashes": pa.list_(pa.int64()),
-                  "times": pa.list_(pa.int32()), "pieces": pa.binary(), "n_pieces": pa.binary(), "pairs": pa.list_(pa.int64()),
-                  "pair_times": pa.list_(pa.int32()), "subwords": pa.binary(), "lengths": pa.binary()}
-_BLOCK_SCHEMA = ("block long, doc_id long, learn boolean, words array<int>, hashes array<long>, times array<int>, pieces binary, "
-                 "n_pieces binary, pairs array<long>, pair_times array<int>, subwords binary, lengths binary")
+_BLOCK_SCHEMA = ("block long, doc_ids array<long>, learn array<boolean>, n_words binary, words binary, hashes array<long>, times array<int>, "
+                 "pieces binary, n_pieces binary, pairs array<long>, pair_times array<int>, lengths binary")
+_BLOCK_TYPES = [pa.int64(), pa.list_(pa.int64()), pa.list_(pa.bool_()), pa.binary(), pa.binary(), pa.list_(pa.int64()), pa.list_(pa.int32()),
+                pa.binary(), pa.binary(), pa.list_(pa.int64()), pa.list_(pa.int32()), pa.binary()]
+_BLOCK_NAMES = [column.split()[0] for column in _BLOCK_SCHEMA.split(", ")]
+
+
+def _packed(numbers: np.ndarray) -> bytes:
+    """32-bit numbers, compressed: first the low bytes of all, then the next ones."""
+    planes = np.ascontiguousarray(numbers.astype("<i4").view(np.uint8).reshape(-1, 4).T)
+    return len(numbers).to_bytes(8, "little") + pa.compress(planes.tobytes(), "zstd", asbytes=True)
+
+
+def _unpacked(packed: bytes) -> np.ndarray:
+    size = int.from_bytes(packed[:8], "little")
+    planes = np.frombuffer(pa.decompress(packed[8:], 4 * size, "zstd", asbytes=True), np.uint8).reshape(4, size)
+    return np.ascontiguousarray(planes.T).view("<i4").ravel()
 
 
 def _runs(values: np.ndarray, lengths: np.ndarray, wanted: np.ndarray) -> np.ndarray:
@@ -59,7 +71,7 @@ def _subwords(words: np.ndarray, n_words: np.ndarray, pieces: np.ndarray, n_piec
 
 
 def _block(number: int, texts: pa.Table, tokenizer: SentencePieceProcessor) -> pa.RecordBatch:
-    """A row for each text, with its words as places in the lists of the block's last row."""
+    """All texts of a block in one row, their words as places in its list of different words."""
     split = pc.ascii_split_whitespace(pc.ascii_lower(texts["text"].combine_chunks()))
     found = split.flatten().dictionary_encode()
     words, known = found.indices.to_numpy(), found.dictionary.to_pylist()
@@ -76,14 +88,9 @@ def _block(number: int, texts: pa.Table, tokenizer: SentencePieceProcessor) -> p
     subwords, lengths = _subwords(taught, n_words[learn], pieces, n_pieces)
     pairs, pair_times = np.unique(np.append(0, subwords[:-1])[:len(subwords)] << 16 | subwords, return_counts=True)
     hashes = np.fromiter(map(xxhash.xxh64_intdigest, known), np.uint64, len(known)).view(np.int64)
-    starts = np.append(0, np.cumsum(n_words)).astype(np.int32)
-    last = (hashes, np.bincount(taught, minlength=len(known)), pieces.tobytes(), n_pieces.tobytes(), pairs, pair_times,
-            subwords.astype(np.uint16).tobytes(), lengths.astype(np.int32).tobytes())
-    types = list(_BLOCK_COLUMNS.values())
-    columns = [pa.array([number] * (len(texts) + 1)), *[pa.concat_arrays([*texts[c].chunks, pa.nulls(1, texts[c].type)]) for c in ("doc_id", "learn")],
-               pa.concat_arrays([pa.ListArray.from_arrays(pa.array(starts), pa.array(words.astype(np.int32))), pa.nulls(1, types[3])]),
-               *[pa.concat_arrays([pa.nulls(len(texts), t), pa.array([x], t)]) for x, t in zip(last, types[4:], strict=True)]]
-    return pa.RecordBatch.from_arrays(columns, list(_BLOCK_COLUMNS))
+    row = (number, texts["doc_id"].to_pylist(), learn, _packed(n_words), _packed(words), hashes, np.bincount(taught, minlength=len(known)),
+           _packed(pieces), _packed(n_pieces), pairs, pair_times, lengths.astype(np.int32).tobytes())
+    return pa.RecordBatch.from_arrays([pa.array([x], t) for x, t in zip(row, _BLOCK_TYPES, strict=True)], _BLOCK_NAMES)
 
 
 def _in_blocks(batches: Iterator[pa.RecordBatch], model: bytes) -> Iterator[pa.RecordBatch]:
@@ -123,7 +130,7 @@ class _Vocabulary:
 def _follower_counts(blocks: DataFrame, size: int) -> tuple[_Vocabulary, np.ndarray]:
     """How often each of the model's subwords follows each other; at most SUBWORDS squared
     numbers reach the driver."""
-    pairs = staged(blocks.where("pairs IS NOT NULL").select(F.inline(F.arrays_zip("pairs", "pair_times")))
+    pairs = staged(blocks.select(F.inline(F.arrays_zip("pairs", "pair_times")))
                    .groupBy("pairs").agg(F.sum("pair_times").alias("times")), "subword-pairs")
     times = pairs.groupBy(F.col("pairs").bitwiseAND(0xFFFF).alias("subword")).agg(F.sum("times").alias("times")).collect()
     vocabulary = _Vocabulary({r.subword: r.times for r in times}, size)
@@ -138,13 +145,20 @@ def _follower_counts(blocks: DataFrame, size: int) -> tuple[_Vocabulary, np.ndar
     return vocabulary, counts.reshape(SUBWORDS, SUBWORDS)
 
 
+def _taught(block: pa.RecordBatch) -> np.ndarray:
+    """Subword numbers of a block's texts to learn from."""
+    n_words, words, pieces, n_pieces = (_unpacked(block[c][0].as_py()) for c in ("n_words", "words", "pieces", "n_pieces"))
+    learn = block["learn"][0].values.to_numpy(zero_copy_only=False)
+    return _subwords(words[np.repeat(learn, n_words)], n_words[learn], pieces, n_pieces)[0]
+
+
 def _trained(taught: DataFrame, number: np.ndarray, prior: Prior, weights: Weights) -> Weights:
     """The mean of the weights that tasks reach, each from all windows of its own blocks."""
     def learn(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         now, seen = weights, 0
         for batch in batches:
-            for subwords, lengths in zip(batch["subwords"], batch["lengths"], strict=True):
-                rows = attention.windows(number[np.frombuffer(subwords.as_py(), np.uint16)].astype(np.int16), np.frombuffer(lengths.as_py(), np.int32))[0]
+            for at in range(len(batch)):
+                rows = attention.windows(number[_taught(batch.slice(at, 1))].astype(np.int16), np.frombuffer(batch["lengths"][at].as_py(), np.int32))[0]
                 # Windows of one text are much alike, so a step takes some of many texts.
                 rows = rows[np.random.default_rng(len(rows)).permutation(len(rows))]
                 now, seen = attention.train(rows, prior, now), seen + len(rows)
@@ -169,7 +183,7 @@ def _trained(taught: DataFrame, number: np.ndarray, prior: Prior, weights: Weigh
 def _fit(blocks: DataFrame, size: int) -> tuple[_Vocabulary, Prior, Weights]:
     vocabulary, pairs = _follower_counts(blocks, size)
     prior, weights = attention.bigram_prior(pairs), attention.first_weights(pairs)
-    taught = blocks.where("subwords IS NOT NULL").select("block", "subwords", "lengths")
+    taught = blocks.select("block", "learn", "n_words", "words", "pieces", "n_pieces", "lengths")
     tasks = 1 + int(pairs.sum()) // (ROUNDS * TASK_WINDOWS * attention.SCORED)
     part = F.crc32(F.col("block").cast("string").cast("binary")) % ROUNDS
     for k in range(ROUNDS):
@@ -195,36 +209,34 @@ def score_texts(documents: DataFrame, learn: str = "learn", model: str | None =
                              F.coalesce("text", F.lit("")).alias("text"))
     blocks = staged(texts.mapInArrow(lambda batches: _in_blocks(batches, content), _BLOCK_SCHEMA), "word-blocks", "zstd")
     # A word has one row per block, so no word has many; block and place share a number.
-    listed = (blocks.where("hashes IS NOT NULL").select("block", F.posexplode(F.arrays_zip("hashes", "times")).alias("place", "word"))
+    listed = (blocks.select("block", F.posexplode(F.arrays_zip("hashes", "times")).alias("place", "word"))
               .select("word.hashes", "word.times", F.shiftleft("block", 31).bitwiseOR(F.col("place").cast("long")).alias("at")))
     same = Window.partitionBy("hashes")
     counts = staged(listed.select("at", F.sum("times").over(same).alias("n"), (F.min("at").over(same) == F.col("at")).alias("first"))
                     .select(F.shiftright("at", 31).alias("of_block"), F.col("at").bitwiseAND(2**31 - 1).cast("int").alias("place"), "n", "first"),
                     "word-counts", "zstd")
-    ends = blocks.where("learn").count()
+    ends = blocks.select(F.explode("learn").alias("learn")).where("learn").count()
     words, kinds = counts.where("first").agg(F.coalesce(F.sum("n"), F.lit(0)), F.count_if(F.col("n") > 0)).first()
     tokens, kinds = words + ends, kinds + (ends > 0)
     vocabulary, prior, weights = _fit(blocks, size)
 
-    def scored(texts: pa.Table, words: pa.Table) -> pa.Table:
+    def scored(block: pa.Table, words: pa.Table) -> pa.Table:
         n = np.full(len(words) + 1, ends)
         n[words["place"].to_numpy()] = words["n"].to_numpy()
-        listed = texts.filter(pc.is_valid(texts["pieces"])).select(["pieces", "n_pieces"]).to_pylist()[0]
-        texts = texts.filter(pc.is_null(texts["pieces"]))
-        lists = texts["words"].combine_chunks()
-        n_words, places = lists.value_lengths().to_numpy(zero_copy_only=False).astype(np.int64), lists.flatten().to_numpy()
-        text = np.repeat(np.arange(len(texts)), n_words)
+        n_words, places, pieces, n_pieces = (_unpacked(block[c][0].as_py()) for c in ("n_words", "words", "pieces", "n_pieces"))
+        n_words = n_words.astype(np.int64)
+        text = np.repeat(np.arange(len(n_words)), n_words)
         odds = np.log10((n + 0.5) / (tokens + 0.5 * (kinds + 1)))
-        base = np.bincount(text, odds[places], len(texts)) + odds[-1]
-        known = np.bincount(text, n[places] > 0, len(texts)).astype(np.int64) + (ends > 0)
-        subwords, lengths = _subwords(places, n_words, np.frombuffer(listed["pieces"], np.uint16), np.frombuffer(listed["n_pieces"], np.int32))
-        score = np.bincount(np.repeat(np.arange(len(texts)), lengths), vocabulary.odds[subwords], len(texts))
+        base = np.bincount(text, odds[places], len(n_words)) + odds[-1]
+        known = np.bincount(text, n[places] > 0, len(n_words)).astype(np.int64) + (ends > 0)
+        subwords, lengths = _subwords(places, n_words, pieces, n_pieces)
+        score = np.bincount(np.repeat(np.arange(len(n_words)), lengths), vocabulary.odds[subwords], len(n_words))
         rows, text = attention.windows(subwords, lengths)
         for at in range(0, len(rows), BATCH):
             found = attention.run(vocabulary.number[rows[at:at + BATCH]], prior, weights)[0]
-            score += np.bincount(text[at:at + BATCH], found.sum(1, dtype=float), len(texts))
-        columns = (n_words + 1, known, np.full(len(texts), tokens), base, score / np.log(10))
-        return pa.table([texts["doc_id"], texts["learn"], *map(pa.array, columns)], ["doc_id", "learn", "n_tokens", "n_known", "train_tokens", "base_score", "score"])
+            score += np.bincount(text[at:at + BATCH], found.sum(1, dtype=float), len(n_words))
+        columns = (n_words + 1, known, np.full(len(n_words), tokens), base, score / np.log(10))
+        return pa.table([block["doc_ids"][0].values, block["learn"][0].values, *map(pa.array, columns)], ["doc_id", "learn", "n_tokens", "n_known", "train_tokens", "base_score", "score"])
 
-    return (blocks.select("block", "doc_id", "learn", "words", "pieces", "n_pieces").groupBy("block").cogroup(counts.select("of_block", "place", "n").groupBy("of_block"))
+    return (blocks.select("block", "doc_ids", "learn", "n_words", "words", "pieces", "n_pieces").groupBy("block").cogroup(counts.select("of_block", "place", "n").groupBy("of_block"))
             .applyInArrow(scored, "doc_id long, learn boolean, n_tokens long, n_known long, train_tokens long, base_score double, score double"))

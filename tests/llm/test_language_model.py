@@ -3,12 +3,15 @@
 from __future__ import annotations
 
 import math
+import os
 import random
 import re
 from collections import Counter
 
 import numpy as np
+import pyarrow as pa
 import pytest
+from sentencepiece import SentencePieceProcessor
 
 from croplens.llm import attention, language_model
 from tests.llm.brute import LOWER
@@ -77,3 +80,15 @@ def test_every_window_is_learned_from(spark, monkeypatch):
     found = language_model.score_texts(rows).where("learn").count()
     lengths = np.concatenate(taught)
     assert len(lengths) == found == 30 and min(lengths) > 1 and lengths.sum() > 5 * sum(i + 1 for i in range(40) if i % 4)
+
+
+def test_blocks_take_less_room_than_their_texts():
+    # Made up for the test.
+    rng = random.Random(3)
+    said = [" ".join(rng.choices(["a", "few", "short", "words", "that", "come", "again"], k=400)) for _ in range(50)]
+    texts = pa.table([range(50), [i % 5 > 0 for i in range(50)], said], ["doc_id", "learn", "text"])
+    tokenizer = SentencePieceProcessor(model_file=os.path.join(os.environ.get("TOKENIZER_DIR", ""), "piece_bpe_32k.model"))
+    block = language_model._block(0, texts, tokenizer)
+    assert block.nbytes < sum(map(len, said)) / 2
+    learned = [n for i, text in enumerate(said) if i % 5 for n in [*(piece + 1 for word in text.split() for piece in tokenizer.encode(word)), 0]]
+    assert language_model._taught(block).tolist() == learned
