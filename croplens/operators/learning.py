@@ -9,6 +9,8 @@ predictions to the driver.
 
 from __future__ import annotations
 
+from math import ceil
+
 from pyspark import StorageLevel
 from pyspark.ml.classification import MultilayerPerceptronClassifier
 from pyspark.ml.feature import VectorAssembler
@@ -97,10 +99,12 @@ def train_test_split(df: DataFrame, key: str = "record_id", train_percent: int =
         "is_train", F.col("bucket") < F.lit(train_percent))
 
 
-#: Partitions of the network's training rows.  Gradient sums are added partition by
-#: partition, so this number is part of the model's definition; more cores can be used
-#: by raising it.
+#: Least number of partitions of the network's training rows, and most rows of one on
+#: average.  Gradient sums are added partition by partition, so these numbers are part of
+#: the model's definition.  Many rows make many partitions, which keep all cores of a
+#: cluster busy in each pass.
 TRAINING_PARTITIONS = 16
+PARTITION_ROWS = 250_000
 
 
 def training_layout(df: DataFrame, key: str = "record_id", partitions: int = TRAINING_PARTITIONS) -> DataFrame:
@@ -120,13 +124,14 @@ def _vectors(df: DataFrame, inputs) -> DataFrame:
 
 def mlp_classifier(train: DataFrame, test: DataFrame, inputs=None, layers=(4, 8, 6, 2),
                    block_size: int = 128, seed: int = 123, max_iter: int = 100, tol: float = 1e-4,
-                   partitions: int = TRAINING_PARTITIONS):
+                   partitions: int | None = None):
     """Fits a feed-forward network (L-BFGS) on ``train`` and scores ``test``.
 
     Returns ``(model, scored)``; ``scored`` is ``test`` plus ``prediction``.  Each pass runs
-    as ``partitions`` tasks; give a large cluster as many as it has cores.  The
+    as ``partitions`` tasks, by default as many as the number of rows asks for.  The
     training vectors are persisted for the iterations and released afterwards."""
     inputs = list(inputs or scaled_names())
+    partitions = partitions or max(TRAINING_PARTITIONS, ceil(train.count() / PARTITION_ROWS))
     fit_rows = _vectors(training_layout(train, partitions=partitions), inputs).select("features", "label")
     fit_rows = fit_rows.persist(StorageLevel.MEMORY_AND_DISK)
     try:

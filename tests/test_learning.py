@@ -71,3 +71,18 @@ def test_mlp_floor_on_any_layout(rows, partitions):
     train, test = split.where("is_train"), split.where("NOT is_train")
     _, scored = learning.mlp_classifier(train, test, partitions=partitions)
     assert scored.where("label = prediction").count() >= 0.70 * scored.count()
+
+
+def test_more_rows_are_trained_on_in_more_parts(rows, monkeypatch):
+    train = learning.median_label(learning.standardize(rows.limit(500)), "production", 10.0).cache()
+    parts, layout = [], learning.training_layout
+
+    def noted(df, **how):
+        parts.append(layout(df, **how).rdd.getNumPartitions())
+        return layout(df, **how)
+
+    monkeypatch.setattr(learning, "training_layout", noted)
+    learning.mlp_classifier(train, train, max_iter=1)
+    monkeypatch.setattr(learning, "PARTITION_ROWS", 20, raising=False)
+    learning.mlp_classifier(train, train, max_iter=1)
+    assert parts == [16, 25]
