@@ -128,9 +128,9 @@ def crop_analysis(raw: DataFrame, output_root: str, concurrent_reports: int = 4)
     """Runs the whole job; returns one row per written output with its row count.
 
     After the clean table is staged, the five reports are independent Spark jobs:
-    they are submitted from ``concurrent_reports`` driver threads while the two
-    models train, so small report stages fill cores the training passes leave
-    idle."""
+    they and the regression tree are submitted from ``concurrent_reports`` driver
+    threads while the network trains, so their stages fill cores that its passes
+    leave idle."""
     with work_folder(raw.sparkSession, "crop-analysis") as work_dir:
         return _write_outputs(raw, output_root, work_dir, concurrent_reports)
 
@@ -156,8 +156,9 @@ def _write_outputs(raw: DataFrame, output_root: str, work_dir: str, concurrent_r
     with ThreadPoolExecutor(max_workers=max(1, concurrent_reports)) as pool:
         pending = {name: pool.submit(_timed, step) for name, step in report_steps.items()}
         rows = stage_table(cleaning.ml_rows(clean), join_path(work_dir, "learning_rows"))
+        training = pool.submit(learning_jobs.run_tree, rows, out["tree_predictions"])
         mlp = learning_jobs.run_mlp(rows, out["mlp_predictions"])
-        tree = learning_jobs.run_tree(rows, out["tree_predictions"])
+        tree = training.result()
         finished = {name: future.result() for name, future in pending.items()}
     for name, (count, _) in finished.items():
         written[name] = count

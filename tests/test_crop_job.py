@@ -3,12 +3,13 @@
 from __future__ import annotations
 
 import os
+import threading
 
 from croplens.plans import crop_job
 from croplens.session import shared_root
 from croplens.sources import landing
 from croplens.sources.csv_folder import csv_scan
-from croplens.sources.tables import landing_files
+from croplens.sources.tables import crop_records, landing_files
 
 ROW_LEVEL = {"correlation_extract", "mlp_predictions", "tree_predictions"}
 
@@ -63,3 +64,12 @@ def test_large_csv_file_is_split(spark, scratch_dir):
         assert rows.selectExpr("sum(n)", "count(distinct name)").first()[:] == (50_000 * 49_999 // 2, 50_000)
     finally:
         spark.conf.set("spark.sql.files.maxPartitionBytes", before)
+
+
+def test_models_are_trained_at_once(spark, sf0001, scratch_dir, monkeypatch):
+    begun, together = threading.Event(), []
+    tree, network = crop_job.learning_jobs.run_tree, crop_job.learning_jobs.run_mlp
+    monkeypatch.setattr(crop_job.learning_jobs, "run_tree", lambda *given: begun.set() or tree(*given))
+    monkeypatch.setattr(crop_job.learning_jobs, "run_mlp", lambda *given: together.append(begun.wait(60)) or network(*given))
+    run = crop_job.crop_analysis(crop_records(spark, sf0001), os.path.join(scratch_dir, "out"))
+    assert together == [True] and run.outputs.where("n_rows > 0").count() == len(crop_job.OUTPUTS)
