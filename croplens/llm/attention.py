@@ -19,11 +19,13 @@ SUBWORDS = GROUPS * MEMBERS
 WIDTH = 16
 #: Each window scores this many places and sees as many before them.
 SCORED = 16
+#: Windows whose attention is computed together; so many fit into a processor's cache.
+PART = 128
 
 
 class Prior(NamedTuple):
     """Log odds of the next group (previous subword x group), and of the next member of a
-    group (previous subword x group x member)."""
+    group (group x previous subword x member)."""
 
     group: np.ndarray
     member: np.ndarray
@@ -47,7 +49,7 @@ def bigram_prior(pairs: np.ndarray) -> Prior:
     kinds = np.count_nonzero(pairs, 1)[:, None] + 1.0
     odds = ((pairs + kinds * (total / total.sum())) / (pairs.sum(1, keepdims=True) + kinds)).reshape(SUBWORDS, GROUPS, MEMBERS)
     group = odds.sum(2)
-    return Prior(np.log(group).astype(np.float32), np.log(odds / group[..., None]).astype(np.float32))
+    return Prior(np.log(group).astype(np.float32), np.log(odds / group[..., None]).astype(np.float32).transpose(1, 0, 2).copy())
 
 
 def first_weights(pairs: np.ndarray) -> Weights:
@@ -76,33 +78,33 @@ def windows(texts: np.ndarray, lengths: np.ndarray) -> tuple[np.ndarray, np.ndar
     each row."""
     count = -(-lengths // SCORED)
     text = np.repeat(np.arange(len(lengths)), count)
-    at = (np.arange(len(text)) - (np.cumsum(count) - count)[text]) * SCORED
-    place = at[:, None] + np.arange(-SCORED - 1, SCORED)
-    inside = (place >= 0) & (place < lengths[text][:, None])
-    found = texts[np.where(inside, place + (np.cumsum(lengths) - lengths)[text][:, None], 0)] if len(texts) else np.zeros(place.shape, np.int64)
-    return np.where(inside, found, np.where(place == -1, 0, -1)), text
+    # With room before and after each text, a row is one piece of them all.
+    sizes = (count + 1) * SCORED + 1
+    starts = np.cumsum(sizes) - sizes
+    spaced = np.full(sizes.sum() + 2 * SCORED + 1, -1, texts.dtype)
+    spaced[starts + SCORED] = 0
+    spaced[np.arange(len(texts)) + np.repeat(starts + SCORED + 1 - np.cumsum(lengths) + lengths, lengths)] = texts
+    first = starts[text] + (np.arange(len(text)) - (np.cumsum(count) - count)[text]) * SCORED
+    return np.lib.stride_tricks.sliding_window_view(spaced, 2 * SCORED + 1)[first], text
 
 
-#: Keeps a place from seeing later ones.
-_LATER = np.where(np.arange(2 * SCORED) > np.arange(SCORED, 2 * SCORED)[:, None], -1e9, 0).astype(np.float32)
+#: Keeps a place from seeing later ones (place seen x place).
+_LATER = np.where(np.arange(2 * SCORED)[:, None] > np.arange(SCORED, 2 * SCORED), -1e9, 0).astype(np.float32)
+_ONES = np.ones(max(GROUPS, MEMBERS, 2 * SCORED), np.float32)
 
 
-def _exp(x: np.ndarray, bounded: bool) -> tuple[np.ndarray, np.ndarray]:
-    """exp(x), in place, and its sums along the last axis; cut at exp(80) unless ``bounded``."""
-    np.exp(x if bounded else np.minimum(x, 80, out=x), out=x)
-    return x, x @ np.ones(x.shape[-1], np.float32)
+def _exp(x: np.ndarray, bounded: bool) -> np.ndarray:
+    """exp(x), in place; cut at exp(80) unless ``bounded``."""
+    return np.exp(x if bounded else np.minimum(x, 80, out=x), out=x)
 
 
-def _summed(places: np.ndarray, *changes: np.ndarray) -> list[np.ndarray]:
-    """Adds up the rows of each of ``changes`` for each subword."""
-    places = places.ravel().astype(np.int16)  # short numbers are sorted faster
-    order = np.argsort(places, kind="stable")
-    places = places[order]
-    starts = np.flatnonzero(np.diff(places, prepend=-1))
-    totals = [np.zeros((SUBWORDS, WIDTH), np.float32) for _ in changes]
-    for total, change in zip(totals, changes, strict=True):
-        total[places[starts]] = np.add.reduceat(change.reshape(-1, WIDTH)[order], starts)
-    return totals
+def _add_rows(places: np.ndarray, *sums: tuple[np.ndarray, np.ndarray]) -> None:
+    """For each pair of a total and a change, adds every row of the change to the total's row
+    at its place."""
+    # Two neighbours are added at once, as a complex number.
+    at = (places.reshape(-1, 1) * (WIDTH // 2) + np.arange(WIDTH // 2)).ravel()
+    for total, change in sums:
+        np.add.at(total.reshape(-1).view(np.complex64), at, change.reshape(-1).view(np.complex64))
 
 
 def run(rows: np.ndarray, prior: Prior, weights: Weights, learn: bool = False) -> tuple[np.ndarray, Weights | None]:
@@ -111,50 +113,60 @@ def run(rows: np.ndarray, prior: Prior, weights: Weights, learn: bool = False) -
     # The longest vectors bound every product, which saves looking at each.
     longest = [np.sqrt((w * w).sum(-1).max()) for w in weights]
     small = longest[0] * longest[1] < 80, longest[2] * max(longest[3:]) < 80
-    seen, to_come = np.maximum(rows[:, :-1], 0), rows[:, SCORED + 1:]
-    now = seen[:, SCORED:]
-    ask, offer, tell = weights.asks[now], weights.offers[seen], weights.tells[seen]
-    match = ask @ offer.transpose(0, 2, 1)
-    match += _LATER
-    match[np.flatnonzero(rows[:, SCORED - 1] < 0), :, :SCORED] = -1e9
-    match, total = _exp(match, small[0])
-    state = match @ tell
-    state /= total[..., None]
+    seen, to_come = np.maximum(rows[:, :-1], 0).astype(np.int64), rows[:, SCORED + 1:]
+    at_start = rows[:, SCORED - 1] < 0
+    state, parts = np.empty((len(rows), SCORED, WIDTH), np.float32), []
+    for at in range(0, len(rows), PART):
+        part = slice(at, at + PART)
+        ask, offer, tell = weights.asks.take(seen[part, SCORED:], 0), weights.offers.take(seen[part], 0), weights.tells.take(seen[part], 0)
+        match = offer @ ask.transpose(0, 2, 1).copy()
+        match += _LATER
+        match[at_start[part], :SCORED] = -1e9
+        total = (_ONES[None, :2 * SCORED] @ _exp(match, small[0])).transpose(0, 2, 1)
+        state[part] = match.transpose(0, 2, 1) @ tell / total
+        if learn:
+            parts.append((part, ask, offer, tell, match, total))
 
     # Places in the order of their groups, so that each group's members are one product.
-    real = np.flatnonzero(to_come >= 0)
-    real = real[np.argsort((to_come.ravel()[real] // MEMBERS).astype(np.int16), kind="stable")]
-    h, x = state.reshape(-1, WIDTH)[real], now.ravel()[real].astype(np.int64)
-    group, member = np.divmod(to_come.ravel()[real], MEMBERS)
+    chosen = to_come.ravel().astype(np.int16)  # short numbers are sorted faster
+    real = np.argsort(chosen // MEMBERS, kind="stable")[np.count_nonzero(chosen < 0):]
+    h, x, chosen = state.reshape(-1, WIDTH).take(real, 0), seen[:, SCORED:].ravel()[real], chosen[real].astype(np.int64)
+    group, member = np.divmod(chosen, MEMBERS)
     stops = np.searchsorted(group, np.arange(GROUPS + 1))
-    ranges = [(g, slice(*stops[g:g + 2])) for g in np.flatnonzero(np.diff(stops))]
-    logits = prior.group[x], prior.member.reshape(-1, MEMBERS)[x * GROUPS + group]
-    logits[0][:] += h @ weights.group.T
-    for g, part in ranges:
-        logits[1][part] += h[part] @ weights.member[g].T
-    odds, at, shares = 0, np.arange(len(x)), []
-    for logit, chosen in zip(logits, (group, member), strict=True):
-        odds = odds + logit[at, chosen]
-        p, sums = _exp(logit, small[1])
-        odds -= np.log(sums)
-        if learn:
-            p /= -sums[:, None]
-            p[at, chosen] += 1
-            shares.append(p)
+    odds, dh = np.zeros(len(x), np.float32), np.zeros_like(h)
+    d_group, d_member = np.zeros_like(weights.group), np.zeros_like(weights.member)
+    for g in np.flatnonzero(np.diff(stops)):
+        part = slice(*stops[g:g + 2])
+        for vectors, usual, right, change in ((weights.group, prior.group, group, d_group), (weights.member[g], prior.member[g], member, d_member[g])):
+            share = h[part] @ vectors.T
+            share += usual.take(x[part], 0)
+            odds[part] += share.ravel().take(np.arange(len(share)) * len(vectors) + right[part])
+            total = _exp(share, small[1]) @ _ONES[:len(vectors)]
+            odds[part] -= np.log(total)
+            if learn:
+                dh[part] -= share @ vectors / total[:, None]
+                change -= share.T @ (h[part] / total[:, None])
     out = np.zeros(to_come.shape, np.float32)
     out.ravel()[real] = odds
     if not learn:
         return out, None
-    dh, d_group, d_member = shares[0] @ weights.group, shares[0].T @ h, np.zeros_like(weights.member)
-    for g, part in ranges:
-        dh[part] += shares[1][part] @ weights.member[g]
-        d_member[g] = shares[1][part].T @ h[part]
-    match /= total[..., None]
+    dh += weights.group.take(group, 0)
+    dh += weights.member.reshape(-1, WIDTH).take(chosen, 0)
+    came = np.zeros_like(weights.member)
+    _add_rows(chosen, (came, h))
+    d_group += came.sum(1)
+    d_member += came
     d_state = np.zeros_like(state)
     d_state.reshape(-1, WIDTH)[real] = dh
-    d_match = match * (d_state @ tell.transpose(0, 2, 1) - (d_state * state).sum(-1, keepdims=True))
-    return out, Weights(*_summed(now, d_match @ offer), *_summed(seen, d_match.transpose(0, 2, 1) @ ask, match.transpose(0, 2, 1) @ d_state),
-                        d_group, d_member)
+    d_asks, d_offers, d_tells = (np.zeros_like(w) for w in weights[:3])
+    for part, ask, offer, tell, match, total in parts:
+        slope = d_state[part] / total
+        d_match = tell @ slope.transpose(0, 2, 1).copy()
+        d_match -= ((slope * state[part]).reshape(-1, WIDTH) @ _ONES[:WIDTH]).reshape(-1, 1, SCORED)
+        d_match *= match
+        _add_rows(seen[part, SCORED:], (d_asks, d_match.transpose(0, 2, 1) @ offer))
+        _add_rows(seen[part], (d_offers, d_match @ ask), (d_tells, match @ slope))
+    return out, Weights(d_asks, d_offers, d_tells, d_group, d_member)
 
 
 def train(rows: np.ndarray, prior: Prior, weights: Weights, speed: float = 0.2, batch: int = 1024) -> Weights:

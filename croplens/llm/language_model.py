@@ -33,7 +33,7 @@ ROUNDS = 2
 #: About as many windows are trained on by one task.
 TASK_WINDOWS = 200_000
 #: Windows scored at once.
-BATCH = 512
+BATCH = 2048
 
 _BLOCK_SCHEMA = ("block long, doc_ids array<long>, learn array<boolean>, n_words binary, words binary, hashes array<long>, times array<int>, "
                  "pieces binary, n_pieces binary, pairs array<long>, pair_times array<int>, lengths binary")
@@ -74,7 +74,7 @@ def _block(number: int, texts: pa.Table, tokenizer: SentencePieceProcessor) -> p
     """All texts of a block in one row, their words as places in its list of different words."""
     split = pc.ascii_split_whitespace(pc.ascii_lower(texts["text"].combine_chunks()))
     found = split.flatten().dictionary_encode()
-    words, known = found.indices.to_numpy(), found.dictionary.to_pylist()
+    words, known = found.indices.to_numpy(), found.dictionary.to_numpy(zero_copy_only=False).tolist()
     text = np.repeat(np.arange(len(texts)), split.value_lengths().to_numpy(zero_copy_only=False))
     if "" in known:  # beside outer blanks
         real = words != known.index("")
@@ -231,9 +231,9 @@ def score_texts(documents: DataFrame, learn: str = "learn", model: str | None =
         known = np.bincount(text, n[places] > 0, len(n_words)).astype(np.int64) + (ends > 0)
         subwords, lengths = _subwords(places, n_words, pieces, n_pieces)
         score = np.bincount(np.repeat(np.arange(len(n_words)), lengths), vocabulary.odds[subwords], len(n_words))
-        rows, text = attention.windows(subwords, lengths)
+        rows, text = attention.windows(vocabulary.number[subwords].astype(np.int16), lengths)
         for at in range(0, len(rows), BATCH):
-            found = attention.run(vocabulary.number[rows[at:at + BATCH]], prior, weights)[0]
+            found = attention.run(rows[at:at + BATCH], prior, weights)[0]
             score += np.bincount(text[at:at + BATCH], found.sum(1, dtype=float), len(n_words))
         columns = (n_words + 1, known, np.full(len(n_words), tokens), base, score / np.log(10))
         return pa.table([block["doc_ids"][0].values, block["learn"][0].values, *map(pa.array, columns)], ["doc_id", "learn", "n_tokens", "n_known", "train_tokens", "base_score", "score"])
